@@ -31,19 +31,19 @@ UNKNOWN_CATEGORY = "unknown"
 
 def distinct_orders(t: Tables, *columns: str) -> DataFrame:
     cols = ["order_id", *[c for c in columns if c != "order_id"]]
-    return t.shop_orders.select(cols).dropDuplicates(["order_id"])
+    return t.dedup(t.shop_orders.select(cols), ["order_id"])
 
 
 def delivered_orders(t: Tables, *columns: str) -> DataFrame:
     """Distinct delivered orders with the requested order columns."""
     cols = ["order_id", *[c for c in columns if c not in ("order_id", "order_status")]]
-    return (t.shop_orders.where(F.col("order_status") == DELIVERED)
-            .select(cols).dropDuplicates(["order_id"]))
+    return t.dedup(t.shop_orders.where(F.col("order_status") == DELIVERED).select(cols),
+                   ["order_id"])
 
 
 def distinct_shoppers(t: Tables, *columns: str) -> DataFrame:
     cols = ["customer_id", *[c for c in columns if c != "customer_id"]]
-    return t.shoppers.select(cols).dropDuplicates(["customer_id"])
+    return t.dedup(t.shoppers.select(cols), ["customer_id"])
 
 
 LINE_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
@@ -55,7 +55,7 @@ def lines(t: Tables, *order_columns: str, line_columns=LINE_COLUMNS) -> DataFram
     keep = ["order_id", "order_item_id", *[c for c in line_columns
                                            if c not in ("order_id", "order_item_id")]]
     joined = t.order_lines.select(keep).join(orders, "order_id")
-    deduped = joined.dropDuplicates(["order_id", "order_item_id"])
+    deduped = t.dedup(joined, ["order_id", "order_item_id"])
     if "price" in keep and "freight_value" in keep:
         deduped = deduped.withColumn("value", line_value())
     return deduped
@@ -66,9 +66,8 @@ def category_lines(t: Tables, *order_columns: str, line_columns=LINE_COLUMNS) ->
     products = t.products.select("product_id", "product_category_name")
     # The category lookup is a fixed list of a few dozen names, so it is
     # broadcast; products grow with the catalogue and are left to the planner.
-    names = F.broadcast(t.category_names.select(
-        "product_category_name", "product_category_name_english")
-        .dropDuplicates(["product_category_name"]))
+    names = F.broadcast(t.dedup(t.category_names.select(
+        "product_category_name", "product_category_name_english"), ["product_category_name"]))
     return (lines(t, *order_columns, line_columns=line_columns)
             .join(products, "product_id")
             .join(names, "product_category_name", "left")

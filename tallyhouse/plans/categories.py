@@ -215,8 +215,8 @@ def freight_loss_estimate(spark: SparkSession, source, recovered_share_pct: int
 def category_review_scores(spark: SparkSession, source) -> DataFrame:
     """Mean review score and delivered orders per category, over line and review pairs."""
     t = tables(spark, source)
-    reviews = (t.order_reviews.select("order_id", "review_id", "review_score")
-               .dropDuplicates(["order_id", "review_id"]))
+    reviews = t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"),
+                      ["order_id", "review_id"])
     pairs = category_lines(t, line_columns=LINE_COLUMNS).join(reviews, "order_id")
     return (pairs.groupBy("category")
             .agg(F.count_distinct("order_id").alias("orders"),

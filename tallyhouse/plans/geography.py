@@ -182,7 +182,7 @@ def approx_delivery_days_quantiles(spark: SparkSession, source,
 def seller_state_flow(spark: SparkSession, source) -> DataFrame:
     """Delivered revenue and orders from each seller state to each customer state."""
     t = tables(spark, source)
-    sellers = t.merchants.select("seller_id", "seller_state").dropDuplicates(["seller_id"])
+    sellers = t.dedup(t.merchants.select("seller_id", "seller_state"), ["seller_id"])
     return (state_lines(t).join(sellers, "seller_id")
             .groupBy("seller_state", "customer_state")
             .agg(F.count_distinct("order_id").alias("orders"),
@@ -204,8 +204,7 @@ def _line_distances(t, *order_columns: str) -> DataFrame:
     keeps a busy seller's prefix from piling its lines onto one join task.
     """
     centroids = F.broadcast(zip_centroids(t.geo_samples).select("zip_code_prefix", "lat", "lng"))
-    sellers = (t.merchants.select("seller_id", "seller_zip_code_prefix")
-               .dropDuplicates(["seller_id"]))
+    sellers = t.dedup(t.merchants.select("seller_id", "seller_zip_code_prefix"), ["seller_id"])
     base = (state_lines(t, *order_columns, shopper_columns=("customer_zip_code_prefix",),
                         line_columns=LINE_COLUMNS)
             .join(sellers, "seller_id"))

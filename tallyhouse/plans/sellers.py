@@ -86,8 +86,8 @@ def _review_pairs(t, reviews: DataFrame) -> DataFrame:
 def delivery_speed_vs_review(spark: SparkSession, source, min_orders: int = 50) -> DataFrame:
     """Seller delivery-speed buckets with each bucket's mean review score, sellers and orders."""
     t = tables(spark, source)
-    reviews = (t.order_reviews.select("order_id", "review_id", "review_score")
-               .dropDuplicates(["order_id", "review_id"]))
+    reviews = t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"),
+                      ["order_id", "review_id"])
     return _speed_buckets(_review_pairs(t, reviews), min_orders)
 
 
@@ -165,13 +165,13 @@ def seller_scorecard(spark: SparkSession, source) -> DataFrame:
                        money(F.sum("value")).alias("revenue_brl"),
                        F.sum(days).alias("sd"), F.count(days).alias("nd"),
                        F.count_distinct(F.when(late, F.col("order_id"))).alias("late_orders")))
-    reviews = (t.order_reviews.select("order_id", "review_id", "review_score")
-               .dropDuplicates(["order_id", "review_id"])
+    reviews = (t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"),
+                       ["order_id", "review_id"])
                .groupBy("order_id").agg(F.sum("review_score").alias("rs"),
                                         F.count(F.lit(1)).alias("rn")))
     line_reviews = (base.select("seller_id", "order_id").join(reviews, "order_id")
                     .groupBy("seller_id").agg(F.sum("rs").alias("rs"), F.sum("rn").alias("rn")))
-    sellers = t.merchants.select("seller_id", "seller_state").dropDuplicates(["seller_id"])
+    sellers = t.dedup(t.merchants.select("seller_id", "seller_state"), ["seller_id"])
     return (per_seller.join(line_reviews, "seller_id", "left").join(sellers, "seller_id", "left")
             .select("seller_id", "seller_state", "orders", "revenue_brl",
                     ratio("sd", "nd", 1, out=(10, 1)).alias("avg_delivery_days"),

@@ -167,26 +167,33 @@ class Tables:
 
     Build one from a folder (``Tables.at``) or from DataFrames already in hand
     (``Tables.of``).  ``raw(name)`` gives a table as received, with text times
-    still text.
+    still text.  ``unique_keys`` marks tables already stored with unique keys
+    and no repeated rows (the clean store), so the reports skip deduplication.
     """
 
     spark: SparkSession
     root: str | None = None
     fmt: str = "parquet"
     frames: dict | None = None
+    unique_keys: bool = False
 
     def __post_init__(self):
         self._typed: dict[str, DataFrame] = {}
         self._raw: dict[str, DataFrame] = {}
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Tables":
-        return cls(spark, root, fmt)
+    def at(cls, spark: SparkSession, root: str, fmt: str = "parquet",
+           unique_keys: bool = False) -> "Tables":
+        return cls(spark, root, fmt, None, unique_keys)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         return cls(spark, None, "frames", dict(frames))
 
+    def dedup(self, df: DataFrame, key) -> DataFrame:
+        """Collapse copies on ``key`` unless the tables are known to hold none."""
+        return df if self.unique_keys else df.dropDuplicates(list(key))
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             if self.frames is not None:
