@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model import KEYS, LINKS, REQUIRED, SCHEMAS, TABLE_NAMES
 from tallyhouse.plans import categories, customers, geography, payments, sellers, totals, trends
 from tallyhouse.sources.readers import Tables, tables, typed
-from tallyhouse.sources.store import work_root, write_table
+from tallyhouse.sources.store import source_tag, work_root, write_table
 
 # Parents before children, so every link is checked against a stored parent.
 SCREEN_ORDER = (
@@ -86,7 +86,7 @@ def ingest_marketplace(spark: SparkSession, source, root: str | None = None) ->
     mistyped input table raises before anything is written.
     """
     t = tables(spark, source)
-    root = root or work_root(spark, "store")
+    root = root or work_root(spark, "store", source_tag(source))
     raw = {name: t.raw(name) for name in TABLE_NAMES}  # validates every schema first
     clean_root, quarantine_root = f"{root}/clean", f"{root}/quarantine"
     stored: dict[str, DataFrame] = {}
@@ -97,6 +97,7 @@ def ingest_marketplace(spark: SparkSession, source, root: str | None = None) ->
                     .withColumn("table_name", F.lit(name)), quarantine_root, name)
         screened.unpersist()
         stored[name] = spark.read.parquet(f"{clean_root}/{name}.parquet")
+
     def tally(df: DataFrame, name: str, measure: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(name).alias("table_name"), F.lit(measure).alias("measure"), "n")
@@ -112,6 +113,37 @@ def ingest_marketplace(spark: SparkSession, source, root: str | None = None) ->
                    for m in ("rows_read", "rows_stored", "rows_quarantined")]))
 
 
+def _ingest_sql() -> str:
+    """Reference SQL for the counts of ``ingest_marketplace``, over the raw tables."""
+    from tallyhouse.plans.oracle import text_time
+    from tallyhouse.model import TEXT_TIME_COLUMNS
+
+    ctes, selects = [], []
+    for name in SCREEN_ORDER:
+        cols = ", ".join(f"{text_time(c)} AS {c}" if name == "shop_orders" and c in TEXT_TIME_COLUMNS
+                         else c for c in SCHEMAS[name].fieldNames())
+        ctes.append(f"d_{name} AS (SELECT DISTINCT {cols} FROM {name})")
+        bad = [f"{c} IS NULL" for c in REQUIRED.get(name, ())]
+        key = KEYS.get(name)
+        if key:
+            k = ", ".join(key)
+            bad.append(f"({k}) IN (SELECT ({k}) FROM d_{name} GROUP BY {k} HAVING count(*) > 1)")
+        for link in CHILD_LINKS.get(name, ()):
+            _, ccol, parent, pcol = LINKS[link]
+            bad.append(f"{ccol} NOT IN (SELECT {pcol} FROM k_{parent} WHERE {pcol} IS NOT NULL)")
+        where = " OR ".join(f"({b})" for b in bad) if bad else "FALSE"
+        ctes.append(f"k_{name} AS (SELECT * FROM d_{name} WHERE NOT coalesce({where}, FALSE))")
+    for name in TABLE_NAMES:
+        selects.append(f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_read, "
+                       f"(SELECT count(*) FROM k_{name}) AS rows_stored, "
+                       f"(SELECT count(*) FROM d_{name}) - (SELECT count(*) FROM k_{name}) "
+                       f"AS rows_quarantined")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(selects)
+
+
+INGEST_MARKETPLACE_SQL = _ingest_sql()
+
+
 def clean_tables(spark: SparkSession, root: str) -> Tables:
     """The clean tables stored by ``ingest_marketplace`` under ``root``."""
     return Tables.at(spark, f"{root}/clean", unique_keys=True)
@@ -148,7 +180,7 @@ def run_all_reports(spark: SparkSession, source, root: str | None = None,
     Returns one row per report with the number of rows its saved result holds.
     With ``ingest=False`` the clean store already under ``root`` is used as is.
     """
-    root = root or work_root(spark, "store")
+    root = root or work_root(spark, "store", source_tag(source))
     if ingest:
         ingest_marketplace(spark, source, root)
     clean = clean_tables(spark, root)

@@ -245,3 +245,23 @@ load_order_payments = _loader("order_payments")
 load_order_reviews = _loader("order_reviews")
 load_merchants = _loader("merchants")
 load_geo_samples = _loader("geo_samples")
+
+
+# Reference SQL for the loaders: every input row, typed; text times parsed as in parse_text_time.
+def _load_sql(name: str) -> str:
+    from tallyhouse.plans.oracle import text_time
+
+    cols = [f"{text_time(c)} AS {c}" if c in TEXT_TIME_COLUMNS and name == "shop_orders" else c
+            for c in SCHEMAS[name].fieldNames()]
+    return f"SELECT {', '.join(cols)} FROM {name}"
+
+
+LOAD_SHOP_ORDERS_SQL = _load_sql("shop_orders")
+LOAD_SHOPPERS_SQL = _load_sql("shoppers")
+LOAD_ORDER_LINES_SQL = _load_sql("order_lines")
+LOAD_PRODUCTS_SQL = _load_sql("products")
+LOAD_CATEGORY_NAMES_SQL = _load_sql("category_names")
+LOAD_ORDER_PAYMENTS_SQL = _load_sql("order_payments")
+LOAD_ORDER_REVIEWS_SQL = _load_sql("order_reviews")
+LOAD_MERCHANTS_SQL = _load_sql("merchants")
+LOAD_GEO_SAMPLES_SQL = _load_sql("geo_samples")

@@ -7,6 +7,8 @@ later session can query them with SQL as well.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,11 @@ def work_root(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "tallyhouse", *parts])
 
 
+def source_tag(source) -> str:
+    """A short stable name for an input folder, to keep outputs of different inputs apart."""
+    return hashlib.sha1(str(getattr(source, "root", None) or os.fspath(source)).encode()).hexdigest()[:12]
+
+
 def write_table(df: DataFrame, root: str, name: str) -> str:
     path = f"{root.rstrip('/')}/{name}.parquet"
     df.write.mode("overwrite").parquet(path)
@@ -35,15 +42,15 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
 
 def store_tables(spark: SparkSession, source, root: str | None = None,
                  names=TABLE_NAMES) -> DataFrame:
-    """Write each table under ``root`` by name, reopen it, register it as a view.
+    """Write each loaded (typed) table under ``root`` by name, reopen it, register it as a view.
 
     Returns one row per table: ``table_name`` and ``rows``, the row count of
     the reopened table.  Writing again to the same root replaces the tables.
     """
     t = tables(spark, source)
-    root = root or work_root(spark, "stored")
+    root = root or work_root(spark, "stored", source_tag(source))
     for name in names:
-        write_table(t.raw(name), root, name)
+        write_table(t.table(name), root, name)
     reopened = Tables.at(spark, root)
     counts = []
     for name in names:
@@ -52,3 +59,8 @@ def store_tables(spark: SparkSession, source, root: str | None = None,
         counts.append(df.agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), "rows"))
     return reduce(DataFrame.unionByName, counts)
+
+
+# Reference SQL: the row count of each table, which the reopened tables must keep.
+STORE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in TABLE_NAMES)
