@@ -167,13 +167,3 @@ LINKS: dict[str, tuple[str, str, str, str]] = {
     "payments_order": ("order_payments", "order_id", "shop_orders", "order_id"),
     "reviews_order": ("order_reviews", "order_id", "shop_orders", "order_id"),
 }
-
-# Columns whose equal values mark exact copies of one row.  Deduplicating on
-# these is the same as deduplicating whole rows, and much cheaper to shuffle.
-COPY_KEYS: dict[str, tuple[str, ...]] = {
-    "shop_orders": ("order_id",),
-    "shoppers": ("customer_id",),
-    "order_lines": ("order_id", "order_item_id"),
-    "order_payments": ("order_id", "payment_sequential"),
-    "order_reviews": ("order_id", "review_id"),
-}

@@ -9,16 +9,16 @@
 * buyer orders: delivered orders mapped to the person (``customer_unique_id``)
   behind their account, whether or not the order has lines.
 
-Exact repeats are collapsed on the columns that identify a copy (see
-``tallyhouse.model.COPY_KEYS``): the table promises say rows equal on those
-columns are copies, so this equals a whole-row distinct while shuffling far
-less.  Lines are deduplicated after the join on ``order_id``: the join already
-partitions them by order, so the deduplication needs no shuffle of its own.
+Exact repeats are collapsed by a distinct over the columns a report needs,
+after pruning the rest (rows equal on a table's key are copies, so nothing
+else can differ).  Lines are deduplicated after the join on ``order_id``: the
+join already partitions them by order, so the distinct needs no shuffle of
+its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import line_value
@@ -31,19 +31,18 @@ UNKNOWN_CATEGORY = "unknown"
 
 def distinct_orders(t: Tables, *columns: str) -> DataFrame:
     cols = ["order_id", *[c for c in columns if c != "order_id"]]
-    return t.dedup(t.shop_orders.select(cols), ["order_id"])
+    return t.dedup(t.shop_orders.select(cols))
 
 
 def delivered_orders(t: Tables, *columns: str) -> DataFrame:
     """Distinct delivered orders with the requested order columns."""
     cols = ["order_id", *[c for c in columns if c not in ("order_id", "order_status")]]
-    return t.dedup(t.shop_orders.where(F.col("order_status") == DELIVERED).select(cols),
-                   ["order_id"])
+    return t.dedup(t.shop_orders.where(F.col("order_status") == DELIVERED).select(cols))
 
 
 def distinct_shoppers(t: Tables, *columns: str) -> DataFrame:
     cols = ["customer_id", *[c for c in columns if c != "customer_id"]]
-    return t.dedup(t.shoppers.select(cols), ["customer_id"])
+    return t.dedup(t.shoppers.select(cols))
 
 
 LINE_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
@@ -55,7 +54,7 @@ def lines(t: Tables, *order_columns: str, line_columns=LINE_COLUMNS) -> DataFram
     keep = ["order_id", "order_item_id", *[c for c in line_columns
                                            if c not in ("order_id", "order_item_id")]]
     joined = t.order_lines.select(keep).join(orders, "order_id")
-    deduped = t.dedup(joined, ["order_id", "order_item_id"])
+    deduped = t.dedup(joined)
     if "price" in keep and "freight_value" in keep:
         deduped = deduped.withColumn("value", line_value())
     return deduped
@@ -67,7 +66,7 @@ def category_lines(t: Tables, *order_columns: str, line_columns=LINE_COLUMNS) ->
     # The category lookup is a fixed list of a few dozen names, so it is
     # broadcast; products grow with the catalogue and are left to the planner.
     names = F.broadcast(t.dedup(t.category_names.select(
-        "product_category_name", "product_category_name_english"), ["product_category_name"]))
+        "product_category_name", "product_category_name_english")))
     return (lines(t, *order_columns, line_columns=line_columns)
             .join(products, "product_id")
             .join(names, "product_category_name", "left")
@@ -105,3 +104,23 @@ def dated_orders(t: Tables, *order_columns: str) -> DataFrame:
     return (base.where(F.col("order_delivered_customer_date").isNotNull())
             .withColumn("days", calendar_days("order_purchase_timestamp",
                                               "order_delivered_customer_date")))
+
+
+
+def rollup_by_order(df: DataFrame, keys, **sums) -> DataFrame:
+    """Per ``keys``: ``orders`` (distinct order ids), ``lines`` and a sum per named column.
+
+    ``keys`` are column names or aliased column expressions; ``sums`` maps an
+    output name to the column to sum.  Rows are first reduced per (keys,
+    order): that grouping needs no shuffle when the input is already
+    partitioned by order id, as the join on order id leaves the lines, and a
+    key holding many lines is combined map-side.  The order count is then a
+    plain count of those groups instead of a distinct count, which would
+    expand and shuffle the rows once more.
+    """
+    keys = [keys] if isinstance(keys, (str, Column)) else list(keys)
+    partial = df.groupBy(*keys, "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), *[F.sum(c).alias(f"_{n}") for n, c in sums.items()])
+    return partial.groupBy(*partial.columns[:len(keys)]).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("_lines").alias("lines"),
+        *[F.sum(f"_{n}").alias(n) for n in sums])

@@ -18,6 +18,7 @@ from tallyhouse.operators.relations import (
     LINE_COLUMNS,
     category_lines,
     lines,
+    rollup_by_order,
 )
 from tallyhouse.operators.ranking import top_n
 from tallyhouse.plans.oracle import CATEGORY_CTE, LINES_CTE, cents, rdiv
@@ -25,11 +26,7 @@ from tallyhouse.sources.readers import tables
 
 
 def _per_category(t) -> DataFrame:
-    return category_lines(t).groupBy("category").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("value").alias("revenue"),
-    )
+    return rollup_by_order(category_lines(t), "category", revenue="value")
 
 
 def top_categories(spark: SparkSession, source, n: int = 10, min_orders: int = 50) -> DataFrame:
@@ -37,7 +34,7 @@ def top_categories(spark: SparkSession, source, n: int = 10, min_orders: int = 5
     t = tables(spark, source)
     c = (_per_category(t).where(F.col("orders") >= min_orders)
          .select("category", "orders", money("revenue").alias("revenue_brl"),
-                 ratio("revenue", "line_count", 2, num_scale=2).alias("avg_item_value")))
+                 ratio("revenue", "lines", 2, num_scale=2).alias("avg_item_value")))
     return top_n(c, [F.desc("revenue_brl"), F.asc("category")], n)
 
 
@@ -93,10 +90,10 @@ SELECT * FROM r ORDER BY freight_pct_of_price DESC NULLS LAST, category LIMIT 15
 def category_monthly_revenue(spark: SparkSession, source) -> DataFrame:
     """Delivered orders and revenue per category and purchase month."""
     t = tables(spark, source)
-    return (category_lines(t, "order_purchase_timestamp")
-            .groupBy("category", year_month("order_purchase_timestamp").alias("year_month"))
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 money(F.sum("value")).alias("revenue_brl"))
+    per = rollup_by_order(category_lines(t, "order_purchase_timestamp"),
+                          ["category", year_month("order_purchase_timestamp").alias("year_month")],
+                          revenue="value")
+    return (per.select("category", "year_month", "orders", money("revenue").alias("revenue_brl"))
             .orderBy("category", "year_month"))
 
 
@@ -109,9 +106,8 @@ FROM cl GROUP BY 1, 2 ORDER BY 1, 2"""
 def top_products(spark: SparkSession, source, n: int = 10) -> DataFrame:
     """Highest-revenue products over delivered lines, with their category."""
     t = tables(spark, source)
-    p = (category_lines(t).groupBy("product_id", "category")
-         .agg(F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
-              money(F.sum("value")).alias("revenue_brl")))
+    p = (rollup_by_order(category_lines(t), ["product_id", "category"], revenue="value")
+         .select("product_id", "category", "orders", "lines", money("revenue").alias("revenue_brl")))
     return top_n(p, [F.desc("revenue_brl"), F.asc("product_id")], n)
 
 
@@ -215,8 +211,7 @@ def freight_loss_estimate(spark: SparkSession, source, recovered_share_pct: int
 def category_review_scores(spark: SparkSession, source) -> DataFrame:
     """Mean review score and delivered orders per category, over line and review pairs."""
     t = tables(spark, source)
-    reviews = t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"),
-                      ["order_id", "review_id"])
+    reviews = t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"))
     pairs = category_lines(t, line_columns=LINE_COLUMNS).join(reviews, "order_id")
     return (pairs.groupBy("category")
             .agg(F.count_distinct("order_id").alias("orders"),

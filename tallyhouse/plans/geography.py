@@ -21,6 +21,7 @@ from tallyhouse.operators.relations import (
     delivered_orders,
     distinct_shoppers,
     lines,
+    rollup_by_order,
     state_lines,
 )
 from tallyhouse.operators.ranking import top_n
@@ -29,16 +30,14 @@ from tallyhouse.sources.readers import tables
 
 
 def _per_state(t) -> DataFrame:
-    return (state_lines(t).groupBy(F.col("customer_state").alias("state"))
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 F.count(F.lit(1)).alias("line_count"), F.sum("value").alias("revenue")))
+    return rollup_by_order(state_lines(t), F.col("customer_state").alias("state"), revenue="value")
 
 
 def top_states(spark: SparkSession, source, n: int = 10) -> DataFrame:
     """Highest-revenue customer states with orders and mean line value; no minimum."""
     t = tables(spark, source)
     s = _per_state(t).select("state", "orders", money("revenue").alias("revenue_brl"),
-                             ratio("revenue", "line_count", 2, num_scale=2).alias("avg_item_value"))
+                             ratio("revenue", "lines", 2, num_scale=2).alias("avg_item_value"))
     return top_n(s, [F.desc("revenue_brl"), F.asc("state")], n)
 
 
@@ -96,11 +95,11 @@ FROM a"""
 def state_monthly_revenue(spark: SparkSession, source) -> DataFrame:
     """Delivered orders and revenue per customer state and purchase month."""
     t = tables(spark, source)
-    return (state_lines(t, "order_purchase_timestamp")
-            .groupBy(F.col("customer_state").alias("state"),
-                     year_month("order_purchase_timestamp").alias("year_month"))
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 money(F.sum("value")).alias("revenue_brl"))
+    per = rollup_by_order(state_lines(t, "order_purchase_timestamp"),
+                          [F.col("customer_state").alias("state"),
+                           year_month("order_purchase_timestamp").alias("year_month")],
+                          revenue="value")
+    return (per.select("state", "year_month", "orders", money("revenue").alias("revenue_brl"))
             .orderBy("state", "year_month"))
 
 
@@ -182,11 +181,11 @@ def approx_delivery_days_quantiles(spark: SparkSession, source,
 def seller_state_flow(spark: SparkSession, source) -> DataFrame:
     """Delivered revenue and orders from each seller state to each customer state."""
     t = tables(spark, source)
-    sellers = t.dedup(t.merchants.select("seller_id", "seller_state"), ["seller_id"])
-    return (state_lines(t).join(sellers, "seller_id")
-            .groupBy("seller_state", "customer_state")
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 money(F.sum("value")).alias("revenue_brl"))
+    sellers = t.dedup(t.merchants.select("seller_id", "seller_state"))
+    per = rollup_by_order(state_lines(t).join(sellers, "seller_id"),
+                          ["seller_state", "customer_state"], revenue="value")
+    return (per.select("seller_state", "customer_state", "orders",
+                       money("revenue").alias("revenue_brl"))
             .orderBy("seller_state", "customer_state"))
 
 
@@ -204,7 +203,7 @@ def _line_distances(t, *order_columns: str) -> DataFrame:
     keeps a busy seller's prefix from piling its lines onto one join task.
     """
     centroids = F.broadcast(zip_centroids(t.geo_samples).select("zip_code_prefix", "lat", "lng"))
-    sellers = t.dedup(t.merchants.select("seller_id", "seller_zip_code_prefix"), ["seller_id"])
+    sellers = t.dedup(t.merchants.select("seller_id", "seller_zip_code_prefix"))
     base = (state_lines(t, *order_columns, shopper_columns=("customer_zip_code_prefix",),
                         line_columns=LINE_COLUMNS)
             .join(sellers, "seller_id"))
@@ -232,21 +231,20 @@ def delivery_days_by_distance_band(spark: SparkSession, source) -> DataFrame:
          .where(F.col("order_delivered_customer_date").isNotNull())
          .withColumn("days", calendar_days("order_purchase_timestamp",
                                            "order_delivered_customer_date")))
-    return (d.groupBy(below_bands(F.col("distance_km"), DISTANCE_BANDS).alias("distance_band"))
-            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
-                 F.sum("days").alias("s"))
-            .select("distance_band", "lines", "orders",
-                    ratio("s", "lines", 1, out=(10, 1)).alias("avg_delivery_days"))
+    per = rollup_by_order(d, below_bands(F.col("distance_km"), DISTANCE_BANDS)
+                          .alias("distance_band"), days="days")
+    return (per.select("distance_band", "lines", "orders",
+                       ratio("days", "lines", 1, out=(10, 1)).alias("avg_delivery_days"))
             .orderBy("distance_band"))
 
 
 def zip_prefix_revenue_map(spark: SparkSession, source) -> DataFrame:
     """Delivered revenue per customer zip prefix with the prefix's mean coordinates."""
     t = tables(spark, source)
-    per_zip = (state_lines(t, shopper_columns=("customer_zip_code_prefix",))
-               .groupBy(F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
-               .agg(F.count_distinct("order_id").alias("orders"),
-                    money(F.sum("value")).alias("revenue_brl")))
+    per_zip = (rollup_by_order(state_lines(t, shopper_columns=("customer_zip_code_prefix",)),
+                               F.col("customer_zip_code_prefix").alias("zip_code_prefix"),
+                               revenue="value")
+               .select("zip_code_prefix", "orders", money("revenue").alias("revenue_brl")))
     centroids = zip_centroids(t.geo_samples).select("zip_code_prefix", "lat", "lng")
     return per_zip.join(centroids, "zip_code_prefix", "left").orderBy("zip_code_prefix")
 

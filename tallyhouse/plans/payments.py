@@ -16,7 +16,7 @@ from tallyhouse.sources.readers import tables
 
 
 def _payments(t) -> DataFrame:
-    return t.dedup(t.order_payments, ["order_id", "payment_sequential"])
+    return t.dedup(t.order_payments)
 
 
 def _per_type(t) -> DataFrame:
@@ -99,7 +99,7 @@ def order_payment_reconciliation(spark: SparkSession, source) -> DataFrame:
     t = tables(spark, source)
     orders = distinct_orders(t, "order_status")
     line_totals = (t.dedup(t.order_lines.select("order_id", "order_item_id", "price",
-                                                "freight_value"), ["order_id", "order_item_id"])
+                                                "freight_value"))
                    .groupBy("order_id")
                    .agg(F.sum(F.col("price") + F.col("freight_value")).alias("line_total")))
     paid = (_payments(t).groupBy("order_id")

@@ -17,7 +17,7 @@ from tallyhouse.functions.labels import SPEED_BUCKETS, below_bands
 from tallyhouse.functions.times import year_month
 from tallyhouse.operators.cleaning import dedup_latest_review
 from tallyhouse.operators.ranking import global_row_number, top_n
-from tallyhouse.operators.relations import LINE_COLUMNS, dated_lines, lines
+from tallyhouse.operators.relations import dated_lines, lines, rollup_by_order
 from tallyhouse.plans.oracle import LINES_CTE, cents, rdiv
 from tallyhouse.sources.readers import tables
 
@@ -25,9 +25,8 @@ from tallyhouse.sources.readers import tables
 def top_sellers(spark: SparkSession, source, n: int = 10) -> DataFrame:
     """Highest-revenue sellers by delivered line value; no minimum."""
     t = tables(spark, source)
-    s = (lines(t).groupBy("seller_id")
-         .agg(F.count_distinct("order_id").alias("orders"),
-              money(F.sum("value")).alias("revenue_brl")))
+    s = (rollup_by_order(lines(t), "seller_id", revenue="value")
+         .select("seller_id", "orders", money("revenue").alias("revenue_brl")))
     return top_n(s, [F.desc("revenue_brl"), F.asc("seller_id")], n)
 
 
@@ -39,12 +38,10 @@ FROM l GROUP BY 1 ORDER BY revenue_brl DESC, seller_id LIMIT 10"""
 def slowest_sellers(spark: SparkSession, source, n: int = 15, min_orders: int = 50) -> DataFrame:
     """Sellers with the longest mean delivery days per dated line, among those with enough orders."""
     t = tables(spark, source)
-    s = (dated_lines(t).groupBy("seller_id")
-         .agg(F.count_distinct("order_id").alias("delivered_orders"),
-              F.sum("days").alias("s"), F.count(F.lit(1)).alias("n"))
-         .where(F.col("delivered_orders") >= min_orders)
-         .select("seller_id", "delivered_orders",
-                 ratio("s", "n", 1, out=(10, 1)).alias("avg_delivery_days")))
+    s = (rollup_by_order(dated_lines(t), "seller_id", days="days")
+         .where(F.col("orders") >= min_orders)
+         .select("seller_id", F.col("orders").alias("delivered_orders"),
+                 ratio("days", "lines", 1, out=(10, 1)).alias("avg_delivery_days")))
     return top_n(s, [F.desc("avg_delivery_days"), F.asc("seller_id")], n)
 
 
@@ -62,13 +59,12 @@ SELECT * FROM s WHERE delivered_orders >= 50 ORDER BY avg_delivery_days DESC, se
 
 def _speed_buckets(pairs: DataFrame, min_orders: int) -> DataFrame:
     """Bucket sellers by mean delivery days over (dated line, review) pairs."""
-    per_seller = (pairs.groupBy("seller_id")
-                  .agg(F.sum("days").alias("sd"), F.sum("review_score").alias("ss"),
-                       F.count(F.lit(1)).alias("n"), F.count_distinct("order_id").alias("orders"))
+    # ``lines`` counts (line, review) pairs, the weight of each mean.
+    per_seller = (rollup_by_order(pairs, "seller_id", sd="days", ss="review_score")
                   .where(F.col("orders") >= min_orders)
                   .select("orders",
-                          ratio("sd", "n", 4, out=(20, 4)).alias("mean_days"),
-                          ratio("ss", "n", 4, out=(20, 4)).alias("mean_score")))
+                          ratio("sd", "lines", 4, out=(20, 4)).alias("mean_days"),
+                          ratio("ss", "lines", 4, out=(20, 4)).alias("mean_score")))
     return (per_seller.groupBy(below_bands(F.col("mean_days"), SPEED_BUCKETS).alias("delivery_bucket"))
             .agg(F.count(F.lit(1)).alias("sellers"), F.sum("mean_score").alias("s"),
                  F.sum("orders").alias("total_orders"))
@@ -86,8 +82,7 @@ def _review_pairs(t, reviews: DataFrame) -> DataFrame:
 def delivery_speed_vs_review(spark: SparkSession, source, min_orders: int = 50) -> DataFrame:
     """Seller delivery-speed buckets with each bucket's mean review score, sellers and orders."""
     t = tables(spark, source)
-    reviews = t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"),
-                      ["order_id", "review_id"])
+    reviews = t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"))
     return _speed_buckets(_review_pairs(t, reviews), min_orders)
 
 
@@ -160,18 +155,22 @@ def seller_scorecard(spark: SparkSession, source) -> DataFrame:
                  "order_estimated_delivery_date")
     days = F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_purchase_timestamp"))
     late = (F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date"))
-    per_seller = (base.groupBy("seller_id")
-                  .agg(F.count_distinct("order_id").alias("orders"),
-                       money(F.sum("value")).alias("revenue_brl"),
-                       F.sum(days).alias("sd"), F.count(days).alias("nd"),
-                       F.count_distinct(F.when(late, F.col("order_id"))).alias("late_orders")))
-    reviews = (t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"),
-                       ["order_id", "review_id"])
+    # Reduce per (seller, order) first: the order count and the late-order
+    # count become plain counts, with no distinct aggregation.
+    per_order = (base.groupBy("seller_id", "order_id")
+                 .agg(F.sum("value").alias("v"), F.sum(days).alias("sd"),
+                      F.count(days).alias("nd"), F.max(late).alias("late")))
+    per_seller = (per_order.groupBy("seller_id")
+                  .agg(F.count(F.lit(1)).alias("orders"),
+                       money(F.sum("v")).alias("revenue_brl"),
+                       F.sum("sd").alias("sd"), F.sum("nd").alias("nd"),
+                       F.count_if(F.col("late")).alias("late_orders")))
+    reviews = (t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"))
                .groupBy("order_id").agg(F.sum("review_score").alias("rs"),
                                         F.count(F.lit(1)).alias("rn")))
     line_reviews = (base.select("seller_id", "order_id").join(reviews, "order_id")
                     .groupBy("seller_id").agg(F.sum("rs").alias("rs"), F.sum("rn").alias("rn")))
-    sellers = t.dedup(t.merchants.select("seller_id", "seller_state"), ["seller_id"])
+    sellers = t.dedup(t.merchants.select("seller_id", "seller_state"))
     return (per_seller.join(line_reviews, "seller_id", "left").join(sellers, "seller_id", "left")
             .select("seller_id", "seller_state", "orders", "revenue_brl",
                     ratio("sd", "nd", 1, out=(10, 1)).alias("avg_delivery_days"),
@@ -201,10 +200,11 @@ FROM ps LEFT JOIN pr USING (seller_id) LEFT JOIN m USING (seller_id)"""
 def seller_monthly_revenue(spark: SparkSession, source) -> DataFrame:
     """Delivered orders, lines and revenue per seller and purchase month."""
     t = tables(spark, source)
-    return (lines(t, "order_purchase_timestamp")
-            .groupBy("seller_id", year_month("order_purchase_timestamp").alias("year_month"))
-            .agg(F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
-                 money(F.sum("value")).alias("revenue_brl")))
+    return (rollup_by_order(lines(t, "order_purchase_timestamp"),
+                            ["seller_id", year_month("order_purchase_timestamp").alias("year_month")],
+                            revenue="value")
+            .select("seller_id", "year_month", "orders", "lines",
+                    money("revenue").alias("revenue_brl")))
 
 
 SELLER_MONTHLY_REVENUE_SQL = f"""WITH {LINES_CTE}

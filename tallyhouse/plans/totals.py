@@ -14,8 +14,9 @@ from tallyhouse.sources.readers import tables
 def order_status_mix(spark: SparkSession, source) -> DataFrame:
     """Orders of every status with each status's percent of all orders; largest first."""
     t = tables(spark, source)
+    # One row per order after deduplication, so counting rows counts orders.
     per_status = (distinct_orders(t, "order_status")
-                  .groupBy("order_status").agg(F.count_distinct("order_id").alias("total_orders")))
+                  .groupBy("order_status").agg(F.count(F.lit(1)).alias("total_orders")))
     # One row per status: the whole-frame window runs over a handful of rows.
     everything = Window.partitionBy()
     return (per_status

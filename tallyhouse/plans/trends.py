@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import money, percent, ratio
 from tallyhouse.functions.times import year_month
-from tallyhouse.operators.relations import delivered_orders, distinct_orders, lines
+from tallyhouse.operators.relations import delivered_orders, distinct_orders, lines, rollup_by_order
 from tallyhouse.plans.oracle import LINES_CTE, ORDERS_CTE, cents, rdiv
 from tallyhouse.sources.readers import tables
 
@@ -20,8 +20,8 @@ PURCHASE = "order_purchase_timestamp"
 
 
 def _monthly(t) -> DataFrame:
-    return (lines(t, PURCHASE).groupBy(year_month(PURCHASE).alias("year_month"))
-            .agg(F.count_distinct("order_id").alias("orders"), F.sum("value").alias("revenue")))
+    return rollup_by_order(lines(t, PURCHASE), year_month(PURCHASE).alias("year_month"),
+                           revenue="value")
 
 
 def monthly_revenue(spark: SparkSession, source) -> DataFrame:
@@ -62,11 +62,12 @@ FROM g ORDER BY year_month"""
 def seasonal_revenue(spark: SparkSession, source) -> DataFrame:
     """Revenue and orders per calendar month, all years summed; January first."""
     t = tables(spark, source)
-    return (lines(t, PURCHASE)
-            .groupBy(F.month(PURCHASE).alias("month_num"),
-                     F.date_format(PURCHASE, "MMMM").alias("month_name"))
-            .agg(money(F.sum("value")).alias("revenue_brl"),
-                 F.count_distinct("order_id").alias("orders"))
+    per_month = rollup_by_order(
+        lines(t, PURCHASE),
+        [F.month(PURCHASE).alias("month_num"), F.date_format(PURCHASE, "MMMM").alias("month_name")],
+        revenue="value")
+    return (per_month.select("month_num", "month_name", money("revenue").alias("revenue_brl"),
+                             "orders")
             .orderBy("month_num"))
 
 
@@ -140,9 +141,9 @@ def monthly_cancellation_rate(spark: SparkSession, source) -> DataFrame:
     t = tables(spark, source)
     o = distinct_orders(t, "order_status", PURCHASE)
     return (o.groupBy(year_month(PURCHASE).alias("year_month"))
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 F.count_distinct(F.when(F.col("order_status") == "canceled", F.col("order_id")))
-                 .alias("canceled_orders"))
+            # One row per order after deduplication, so counting rows counts orders.
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count_if(F.col("order_status") == "canceled").alias("canceled_orders"))
             .withColumn("canceled_pct", percent("canceled_orders", "orders"))
             .orderBy("year_month"))
 

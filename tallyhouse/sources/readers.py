@@ -28,11 +28,17 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _modified(spark: SparkSession, path: str) -> int | None:
+    """Last modification time of a path, or None when nothing is there."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    return fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else None
+
+
+# Stored schemas already checked, by (path, modification time): reading a
+# footer is a round trip to storage that every report would otherwise repeat.
+_CHECKED: dict[tuple[str, int], T.StructType] = {}
 
 
 def _accepted_types(name: str, column: str) -> tuple[T.DataType, ...]:
@@ -64,14 +70,18 @@ def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") ->
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name}")
     path = table_path(root, name, fmt)
-    if not _exists(spark, path):
+    modified = _modified(spark, path)
+    if modified is None:
         raise SchemaMismatch(f"table {name}: nothing at {path}")
     if fmt == "csv":
         return read_csv(spark, path, name)
     if fmt != "parquet":
         raise ValueError(f"unsupported format {fmt}")
-    stored = spark.read.parquet(path).schema
-    check_stored_schema(name, stored)
+    stored = _CHECKED.get((path, modified))
+    if stored is None:
+        stored = spark.read.parquet(path).schema
+        check_stored_schema(name, stored)
+        _CHECKED[(path, modified)] = stored
     columns = SCHEMAS[name].fieldNames()
     schema = T.StructType([T.StructField(c, stored[c].dataType, True) for c in columns])
     return spark.read.schema(schema).parquet(path)
@@ -190,9 +200,15 @@ class Tables:
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         return cls(spark, None, "frames", dict(frames))
 
-    def dedup(self, df: DataFrame, key) -> DataFrame:
-        """Collapse copies on ``key`` unless the tables are known to hold none."""
-        return df if self.unique_keys else df.dropDuplicates(list(key))
+    def dedup(self, df: DataFrame) -> DataFrame:
+        """Collapse exact repeats, unless the tables are known to hold none.
+
+        A whole-row distinct keeps every column as a grouping key, so Spark
+        runs it as a hash aggregation (no sort), combines repeats map-side, and
+        needs no shuffle of its own when the rows are already partitioned by a
+        subset of their columns, as after a join on ``order_id``.
+        """
+        return df if self.unique_keys else df.distinct()
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
