@@ -116,8 +116,13 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
 
 
-def _failed(value: F.Column, typed: F.Column) -> F.Column:
-    return F.count_if(value.isNotNull() & (value != F.lit("")) & typed.isNull())
+def _failed(value: F.Column, ok: F.Column) -> F.Column:
+    """Count of present, non-empty values for which ``ok`` is false."""
+    return F.count_if(value.isNotNull() & (value != F.lit("")) & ~F.coalesce(ok, F.lit(False)))
+
+
+def _time_ok(v: F.Column) -> F.Column:
+    return (v == F.lit(ZERO_DATE)) | parse_text_time(v).isNotNull()
 
 
 def type_failures(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -127,28 +132,24 @@ def type_failures(spark: SparkSession, root: str, name: str, fmt: str = "parquet
     failures; any other text that does not parse counts.  For CSV every other
     non-empty field that does not cast counts as well.
     """
+    none = F.lit(0).cast("long")
+    checks = {}
     if fmt == "csv":
         raw = _csv_text(spark, table_path(root, name, fmt), name)
-        checks = {}
-        for f in SCHEMAS[name].fields:
+        for f in RAW_SCHEMAS[name].fields:
             v = F.col(f.name)
             if f.name in TEXT_TIME_COLUMNS:
-                checks[f.name] = _failed(v, F.when(v == ZERO_DATE, F.lit(0)).otherwise(
-                    parse_text_time(v).cast("long")))
-            elif not isinstance(f.dataType, T.StringType):
-                checks[f.name] = _failed(v, v.try_cast(f.dataType))
+                checks[f.name] = _failed(v, _time_ok(v))
+            elif isinstance(f.dataType, T.StringType):
+                checks[f.name] = none
             else:
-                checks[f.name] = F.lit(0).cast("long")
+                checks[f.name] = _failed(v, v.try_cast(f.dataType).isNotNull())
     else:
         raw = read_raw(spark, root, name, fmt)
-        checks = {}
         for f in raw.schema.fields:
             v = F.col(f.name)
-            if f.name in TEXT_TIME_COLUMNS and isinstance(f.dataType, T.StringType):
-                checks[f.name] = _failed(v, F.when(v == ZERO_DATE, F.lit(0)).otherwise(
-                    parse_text_time(v).cast("long")))
-            else:
-                checks[f.name] = F.lit(0).cast("long")
+            text_time = f.name in TEXT_TIME_COLUMNS and isinstance(f.dataType, T.StringType)
+            checks[f.name] = _failed(v, _time_ok(v)) if text_time else none
     agg = raw.agg(*[c.alias(n) for n, c in checks.items()])
     stack = ", ".join(f"'{n}', `{n}`" for n in checks)
     return agg.selectExpr(f"'{name}' AS table_name",
