@@ -31,25 +31,34 @@ UNKNOWN_CATEGORY = "unknown"
 
 def distinct_orders(t: Tables, *columns: str) -> DataFrame:
     cols = ["order_id", *[c for c in columns if c != "order_id"]]
-    return t.dedup(t.shop_orders.select(cols))
+    return t.dedup(t.shop_orders.select(cols), by="order_id")
 
 
 def delivered_orders(t: Tables, *columns: str) -> DataFrame:
     """Distinct delivered orders with the requested order columns."""
     cols = ["order_id", *[c for c in columns if c not in ("order_id", "order_status")]]
-    return t.dedup(t.shop_orders.where(F.col("order_status") == DELIVERED).select(cols))
+    return t.dedup(t.shop_orders.where(F.col("order_status") == DELIVERED).select(cols),
+                   by="order_id")
 
 
 def distinct_shoppers(t: Tables, *columns: str) -> DataFrame:
     cols = ["customer_id", *[c for c in columns if c != "customer_id"]]
-    return t.dedup(t.shoppers.select(cols))
+    return t.dedup(t.shoppers.select(cols), by="customer_id")
 
 
-LINE_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+# Line columns beyond the key (order_id, order_item_id) that reports ask for.
+VALUE_COLUMNS = ("price", "freight_value")
+SELLER_VALUE_COLUMNS = ("seller_id", "price", "freight_value")
 
 
-def lines(t: Tables, *order_columns: str, line_columns=LINE_COLUMNS) -> DataFrame:
-    """Distinct lines of delivered orders with ``value`` and the requested order columns."""
+def lines(t: Tables, *order_columns: str, line_columns=VALUE_COLUMNS) -> DataFrame:
+    """Distinct lines of delivered orders with the requested line and order columns.
+
+    ``value`` (price plus freight) is added when price and freight are among
+    the line columns.  Only the requested columns are read: rows equal on
+    (order_id, order_item_id) are copies, so the distinct over the key and the
+    requested columns equals the distinct over whole rows.
+    """
     orders = delivered_orders(t, *order_columns)
     keep = ["order_id", "order_item_id", *[c for c in line_columns
                                            if c not in ("order_id", "order_item_id")]]
@@ -60,8 +69,9 @@ def lines(t: Tables, *order_columns: str, line_columns=LINE_COLUMNS) -> DataFram
     return deduped
 
 
-def category_lines(t: Tables, *order_columns: str, line_columns=LINE_COLUMNS) -> DataFrame:
+def category_lines(t: Tables, *order_columns: str, line_columns=VALUE_COLUMNS) -> DataFrame:
     """Lines whose product is known, with ``category`` (English name or 'unknown')."""
+    line_columns = ("product_id", *[c for c in line_columns if c != "product_id"])
     products = t.products.select("product_id", "product_category_name")
     # The category lookup is a fixed list of a few dozen names, so it is
     # broadcast; products grow with the catalogue and are left to the planner.
@@ -75,7 +85,7 @@ def category_lines(t: Tables, *order_columns: str, line_columns=LINE_COLUMNS) ->
 
 
 def state_lines(t: Tables, *order_columns: str, shopper_columns=("customer_state",),
-                line_columns=LINE_COLUMNS) -> DataFrame:
+                line_columns=VALUE_COLUMNS) -> DataFrame:
     """Lines whose order's account is known, with the account's columns (state by default)."""
     accounts = distinct_shoppers(t, *shopper_columns)
     base = lines(t, "customer_id", *order_columns, line_columns=line_columns)
@@ -88,7 +98,7 @@ def buyer_orders(t: Tables, *order_columns: str, shopper_columns=()) -> DataFram
     return delivered_orders(t, "customer_id", *order_columns).join(accounts, "customer_id")
 
 
-def dated_lines(t: Tables, *order_columns: str, line_columns=LINE_COLUMNS) -> DataFrame:
+def dated_lines(t: Tables, *order_columns: str, line_columns=VALUE_COLUMNS) -> DataFrame:
     """Lines whose order has a valid receipt time, with calendar ``days`` to receipt."""
     base = lines(t, "order_purchase_timestamp", "order_delivered_customer_date",
                  *order_columns, line_columns=line_columns)

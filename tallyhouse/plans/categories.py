@@ -15,7 +15,6 @@ from tallyhouse.functions.exact import money, percent, ratio
 from tallyhouse.functions.labels import WEIGHT_BANDS, below_bands
 from tallyhouse.functions.times import year_month
 from tallyhouse.operators.relations import (
-    LINE_COLUMNS,
     category_lines,
     lines,
     rollup_by_order,
@@ -149,7 +148,8 @@ def freight_by_weight_band(spark: SparkSession, source) -> DataFrame:
     """Mean freight and freight as a percent of price, by product weight band."""
     t = tables(spark, source)
     weights = t.products.select("product_id", "product_weight_g")
-    return (lines(t).join(weights, "product_id")
+    return (lines(t, line_columns=("product_id", "price", "freight_value"))
+            .join(weights, "product_id")
             .groupBy(below_bands(F.col("product_weight_g"), WEIGHT_BANDS, "unknown")
                      .alias("weight_band"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("sp"),
@@ -211,8 +211,9 @@ def freight_loss_estimate(spark: SparkSession, source, recovered_share_pct: int
 def category_review_scores(spark: SparkSession, source) -> DataFrame:
     """Mean review score and delivered orders per category, over line and review pairs."""
     t = tables(spark, source)
-    reviews = t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"))
-    pairs = category_lines(t, line_columns=LINE_COLUMNS).join(reviews, "order_id")
+    reviews = t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"),
+                      by="order_id")
+    pairs = category_lines(t, line_columns=()).join(reviews, "order_id")
     return (pairs.groupBy("category")
             .agg(F.count_distinct("order_id").alias("orders"),
                  F.count_distinct("review_id").alias("reviews"),

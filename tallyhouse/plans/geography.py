@@ -16,7 +16,7 @@ from tallyhouse.functions.labels import DISTANCE_BANDS, below_bands
 from tallyhouse.functions.times import calendar_days, year_month
 from tallyhouse.operators.cleaning import zip_centroids
 from tallyhouse.operators.relations import (
-    LINE_COLUMNS,
+    SELLER_VALUE_COLUMNS,
     dated_orders,
     delivered_orders,
     distinct_shoppers,
@@ -181,8 +181,8 @@ def approx_delivery_days_quantiles(spark: SparkSession, source,
 def seller_state_flow(spark: SparkSession, source) -> DataFrame:
     """Delivered revenue and orders from each seller state to each customer state."""
     t = tables(spark, source)
-    sellers = t.dedup(t.merchants.select("seller_id", "seller_state"))
-    per = rollup_by_order(state_lines(t).join(sellers, "seller_id"),
+    sellers = t.dedup(t.merchants.select("seller_id", "seller_state"), by="seller_id")
+    per = rollup_by_order(state_lines(t, line_columns=SELLER_VALUE_COLUMNS).join(sellers, "seller_id"),
                           ["seller_state", "customer_state"], revenue="value")
     return (per.select("seller_state", "customer_state", "orders",
                        money("revenue").alias("revenue_brl"))
@@ -203,9 +203,9 @@ def _line_distances(t, *order_columns: str) -> DataFrame:
     keeps a busy seller's prefix from piling its lines onto one join task.
     """
     centroids = F.broadcast(zip_centroids(t.geo_samples).select("zip_code_prefix", "lat", "lng"))
-    sellers = t.dedup(t.merchants.select("seller_id", "seller_zip_code_prefix"))
+    sellers = t.dedup(t.merchants.select("seller_id", "seller_zip_code_prefix"), by="seller_id")
     base = (state_lines(t, *order_columns, shopper_columns=("customer_zip_code_prefix",),
-                        line_columns=LINE_COLUMNS)
+                        line_columns=("seller_id",))
             .join(sellers, "seller_id"))
     cust = centroids.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
                             F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))

@@ -15,12 +15,14 @@ from tallyhouse.plans.oracle import ORDERS_CTE, cents, rdiv
 from tallyhouse.sources.readers import tables
 
 
-def _payments(t) -> DataFrame:
-    return t.dedup(t.order_payments)
+def _payments(t, *columns: str) -> DataFrame:
+    """Distinct payments with the requested columns (rows equal on the key are copies)."""
+    return t.dedup(t.order_payments.select("order_id", "payment_sequential", *columns),
+                   by="order_id")
 
 
 def _per_type(t) -> DataFrame:
-    return (_payments(t).groupBy("payment_type")
+    return (_payments(t, "payment_type", "payment_value").groupBy("payment_type")
             .agg(F.count(F.lit(1)).alias("transactions"), F.sum("payment_value").alias("total")))
 
 
@@ -44,7 +46,8 @@ pt AS (SELECT payment_type, count(*) AS transactions, sum(payment_value) AS tota
 PAYMENT_METHOD_MIX_SQL = f"""WITH {_PAYMENTS_SQL}
 SELECT payment_type, transactions, CAST(total AS DECIMAL(20,2)) AS total_paid_brl,
        {rdiv(cents('total'), '100 * transactions', 2, 'DECIMAL(20,2)')} AS avg_payment,
-       {rdiv('100 * transactions', 'sum(transactions) OVER ()', 2, 'DECIMAL(10,2)')} AS pct_of_transactions
+       {rdiv('100 * transactions', 'sum(transactions) OVER ()', 2, 'DECIMAL(10,2)')}
+         AS pct_of_transactions
 FROM pt ORDER BY total DESC, payment_type"""
 
 
@@ -68,7 +71,7 @@ FROM pt ORDER BY total DESC, payment_type"""
 def installment_profile(spark: SparkSession, source) -> DataFrame:
     """Per payment type: mean installments and the share of split payments."""
     t = tables(spark, source)
-    return (_payments(t).groupBy("payment_type")
+    return (_payments(t, "payment_type", "payment_installments").groupBy("payment_type")
             .agg(F.count(F.lit(1)).alias("transactions"),
                  F.sum("payment_installments").alias("s"),
                  F.count_if(F.col("payment_installments") > 1).alias("multi"),
@@ -99,10 +102,10 @@ def order_payment_reconciliation(spark: SparkSession, source) -> DataFrame:
     t = tables(spark, source)
     orders = distinct_orders(t, "order_status")
     line_totals = (t.dedup(t.order_lines.select("order_id", "order_item_id", "price",
-                                                "freight_value"))
+                                                "freight_value"), by="order_id")
                    .groupBy("order_id")
                    .agg(F.sum(F.col("price") + F.col("freight_value")).alias("line_total")))
-    paid = (_payments(t).groupBy("order_id")
+    paid = (_payments(t, "payment_value").groupBy("order_id")
             .agg(F.sum("payment_value").alias("paid_total"), F.count(F.lit(1)).alias("payments")))
     return (orders.join(line_totals, "order_id", "left").join(paid, "order_id", "left")
             .select("order_id", "order_status",

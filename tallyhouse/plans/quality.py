@@ -83,7 +83,8 @@ def _primary_keys_sql() -> str:
         parts.append(
             f"SELECT '{table}' AS table_name, count(*) AS duplicate_keys, "
             f"CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS surplus_rows FROM "
-            f"(SELECT {cols}, count(*) AS n FROM {table} WHERE {present} GROUP BY {cols} HAVING count(*) > 1)")
+            f"(SELECT {cols}, count(*) AS n FROM {table} WHERE {present} "
+            f"GROUP BY {cols} HAVING count(*) > 1)")
     return "\nUNION ALL\n".join(parts)
 
 

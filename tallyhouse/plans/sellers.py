@@ -17,7 +17,12 @@ from tallyhouse.functions.labels import SPEED_BUCKETS, below_bands
 from tallyhouse.functions.times import year_month
 from tallyhouse.operators.cleaning import dedup_latest_review
 from tallyhouse.operators.ranking import global_row_number, top_n
-from tallyhouse.operators.relations import dated_lines, lines, rollup_by_order
+from tallyhouse.operators.relations import (
+    SELLER_VALUE_COLUMNS,
+    dated_lines,
+    lines,
+    rollup_by_order,
+)
 from tallyhouse.plans.oracle import LINES_CTE, cents, rdiv
 from tallyhouse.sources.readers import tables
 
@@ -25,7 +30,7 @@ from tallyhouse.sources.readers import tables
 def top_sellers(spark: SparkSession, source, n: int = 10) -> DataFrame:
     """Highest-revenue sellers by delivered line value; no minimum."""
     t = tables(spark, source)
-    s = (rollup_by_order(lines(t), "seller_id", revenue="value")
+    s = (rollup_by_order(lines(t, line_columns=SELLER_VALUE_COLUMNS), "seller_id", revenue="value")
          .select("seller_id", "orders", money("revenue").alias("revenue_brl")))
     return top_n(s, [F.desc("revenue_brl"), F.asc("seller_id")], n)
 
@@ -38,7 +43,7 @@ FROM l GROUP BY 1 ORDER BY revenue_brl DESC, seller_id LIMIT 10"""
 def slowest_sellers(spark: SparkSession, source, n: int = 15, min_orders: int = 50) -> DataFrame:
     """Sellers with the longest mean delivery days per dated line, among those with enough orders."""
     t = tables(spark, source)
-    s = (rollup_by_order(dated_lines(t), "seller_id", days="days")
+    s = (rollup_by_order(dated_lines(t, line_columns=("seller_id",)), "seller_id", days="days")
          .where(F.col("orders") >= min_orders)
          .select("seller_id", F.col("orders").alias("delivered_orders"),
                  ratio("days", "lines", 1, out=(10, 1)).alias("avg_delivery_days")))
@@ -82,7 +87,8 @@ def _review_pairs(t, reviews: DataFrame) -> DataFrame:
 def delivery_speed_vs_review(spark: SparkSession, source, min_orders: int = 50) -> DataFrame:
     """Seller delivery-speed buckets with each bucket's mean review score, sellers and orders."""
     t = tables(spark, source)
-    reviews = t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"))
+    reviews = t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"),
+                      by="order_id")
     return _speed_buckets(_review_pairs(t, reviews), min_orders)
 
 
@@ -152,7 +158,7 @@ def seller_scorecard(spark: SparkSession, source) -> DataFrame:
     """
     t = tables(spark, source)
     base = lines(t, "order_purchase_timestamp", "order_delivered_customer_date",
-                 "order_estimated_delivery_date")
+                 "order_estimated_delivery_date", line_columns=SELLER_VALUE_COLUMNS)
     days = F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_purchase_timestamp"))
     late = (F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date"))
     # Reduce per (seller, order) first: the order count and the late-order
@@ -165,12 +171,13 @@ def seller_scorecard(spark: SparkSession, source) -> DataFrame:
                        money(F.sum("v")).alias("revenue_brl"),
                        F.sum("sd").alias("sd"), F.sum("nd").alias("nd"),
                        F.count_if(F.col("late")).alias("late_orders")))
-    reviews = (t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"))
+    reviews = (t.dedup(t.order_reviews.select("order_id", "review_id", "review_score"),
+                       by="order_id")
                .groupBy("order_id").agg(F.sum("review_score").alias("rs"),
                                         F.count(F.lit(1)).alias("rn")))
     line_reviews = (base.select("seller_id", "order_id").join(reviews, "order_id")
                     .groupBy("seller_id").agg(F.sum("rs").alias("rs"), F.sum("rn").alias("rn")))
-    sellers = t.dedup(t.merchants.select("seller_id", "seller_state"))
+    sellers = t.dedup(t.merchants.select("seller_id", "seller_state"), by="seller_id")
     return (per_seller.join(line_reviews, "seller_id", "left").join(sellers, "seller_id", "left")
             .select("seller_id", "seller_state", "orders", "revenue_brl",
                     ratio("sd", "nd", 1, out=(10, 1)).alias("avg_delivery_days"),
@@ -200,7 +207,7 @@ FROM ps LEFT JOIN pr USING (seller_id) LEFT JOIN m USING (seller_id)"""
 def seller_monthly_revenue(spark: SparkSession, source) -> DataFrame:
     """Delivered orders, lines and revenue per seller and purchase month."""
     t = tables(spark, source)
-    return (rollup_by_order(lines(t, "order_purchase_timestamp"),
+    return (rollup_by_order(lines(t, "order_purchase_timestamp", line_columns=SELLER_VALUE_COLUMNS),
                             ["seller_id", year_month("order_purchase_timestamp").alias("year_month")],
                             revenue="value")
             .select("seller_id", "year_month", "orders", "lines",

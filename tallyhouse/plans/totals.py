@@ -44,7 +44,7 @@ SELECT CAST(sum(value) AS DECIMAL(20,2)) AS total_revenue_brl FROM l"""
 def headline_volumes(spark: SparkSession, source) -> DataFrame:
     """Delivered orders with lines, their lines, accounts, sellers and products; one row."""
     t = tables(spark, source)
-    return lines(t, "customer_id").agg(
+    return lines(t, "customer_id", line_columns=("seller_id", "product_id")).agg(
         F.count_distinct("order_id").alias("delivered_orders"),
         F.count(F.lit(1)).alias("line_items"),
         F.count_distinct("customer_id").alias("customers"),
@@ -67,7 +67,7 @@ def approx_headline_volumes(spark: SparkSession, source, rsd: float = 0.01) -> D
     map-side and keep a relative standard error of about ``rsd``.
     """
     t = tables(spark, source)
-    return lines(t, "customer_id").agg(
+    return lines(t, "customer_id", line_columns=("seller_id", "product_id")).agg(
         F.approx_count_distinct("order_id", rsd).alias("delivered_orders"),
         F.count(F.lit(1)).alias("line_items"),
         F.approx_count_distinct("customer_id", rsd).alias("customers"),

@@ -31,7 +31,8 @@ def work_root(spark: SparkSession, *parts: str) -> str:
 
 def source_tag(source) -> str:
     """A short stable name for an input folder, to keep outputs of different inputs apart."""
-    return hashlib.sha1(str(getattr(source, "root", None) or os.fspath(source)).encode()).hexdigest()[:12]
+    name = str(getattr(source, "root", None) or os.fspath(source))
+    return hashlib.sha1(name.encode()).hexdigest()[:12]
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:
