@@ -14,7 +14,7 @@ from tallyhouse.functions.exact import money, percent
 from tallyhouse.functions.labels import frequency_segment
 from tallyhouse.functions.times import months_between_labels, year_month
 from tallyhouse.operators.relations import buyer_orders, lines
-from tallyhouse.plans.oracle import BUYERS_CTE, LINES_CTE, rdiv
+from tallyhouse.plans.oracle import BUYERS_CTE, LINES_CTE, cents, rdiv
 from tallyhouse.sources.readers import tables
 
 
@@ -140,3 +140,54 @@ SELECT customer_unique_id, count(DISTINCT bo.order_id) AS orders,
        CAST(coalesce(sum(ov.v), 0) AS DECIMAL(20,2)) AS revenue_brl,
        min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase
 FROM bo LEFT JOIN ov USING (order_id) GROUP BY 1"""
+
+
+def repeat_revenue_share(spark: SparkSession, source) -> DataFrame:
+    """Per purchase month: delivered revenue and the part from buyers' second and later orders.
+
+    A buyer's first order is their earliest delivered order by purchase time
+    (order id breaks ties), whether or not it has lines; every later
+    delivered order is a repeat order.  Revenue is that of lines of orders
+    whose account is known.  The first order is found by a grouped minimum,
+    which is combined map-side, so a buyer with very many orders never sits
+    in one task; the flag then reaches the orders by a many-to-one join.
+    """
+    t = tables(spark, source)
+    orders = buyer_orders(t, "order_purchase_timestamp")
+    first = (orders.groupBy("customer_unique_id")
+             .agg(F.min(F.struct("order_purchase_timestamp", "order_id")).alias("first")))
+    flagged = (orders.join(first, "customer_unique_id")
+               .select("order_id", "order_purchase_timestamp",
+                       (F.col("order_id") != F.col("first.order_id")).alias("repeat")))
+    value = lines(t).groupBy("order_id").agg(F.sum("value").alias("value"))
+    return (value.join(flagged, "order_id")
+            .groupBy(year_month("order_purchase_timestamp").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count_if("repeat").alias("repeat_orders"),
+                 F.sum("value").alias("revenue"),
+                 F.sum(F.when(F.col("repeat"), F.col("value")).otherwise(F.lit(0))).alias("repeat_revenue"))
+            .select("year_month", "orders", "repeat_orders",
+                    money("revenue").alias("revenue_brl"),
+                    money("repeat_revenue").alias("repeat_revenue_brl"),
+                    percent("repeat_revenue", "revenue", num_scale=2, den_scale=2)
+                    .alias("repeat_revenue_pct"))
+            .orderBy("year_month"))
+
+
+REPEAT_REVENUE_SHARE_SQL = f"""WITH {LINES_CTE},
+acc AS (SELECT DISTINCT * FROM shoppers),
+bo AS (SELECT DISTINCT o.order_id, o.order_purchase_timestamp, acc.customer_unique_id
+       FROM o JOIN acc USING (customer_id) WHERE o.order_status = 'delivered'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_unique_id
+                                         ORDER BY order_purchase_timestamp NULLS FIRST, order_id) AS k
+           FROM bo),
+v AS (SELECT order_id, sum(value) AS value FROM l GROUP BY 1),
+m AS (SELECT strftime(r.order_purchase_timestamp, '%Y-%m') AS year_month, count(*) AS orders,
+             count(*) FILTER (WHERE r.k > 1) AS repeat_orders,
+             sum(v.value) AS revenue,
+             coalesce(sum(v.value) FILTER (WHERE r.k > 1), 0) AS repeat_revenue
+      FROM v JOIN ranked r USING (order_id) GROUP BY 1)
+SELECT year_month, orders, repeat_orders, CAST(revenue AS DECIMAL(20,2)) AS revenue_brl,
+       CAST(repeat_revenue AS DECIMAL(20,2)) AS repeat_revenue_brl,
+       {rdiv(cents('repeat_revenue') + ' * 100', cents('revenue'), 2, 'DECIMAL(10,2)')} AS repeat_revenue_pct
+FROM m ORDER BY year_month"""

@@ -254,3 +254,31 @@ a AS (SELECT max(sellers) AS sellers, max(all_rev) AS all_rev,
 SELECT sellers, {rdiv(f"100 * {cents('top1')}", cents('all_rev'), 2, 'DECIMAL(10,2)')} AS top1_share_pct,
        {rdiv(f"100 * {cents('top10')}", cents('all_rev'), 2, 'DECIMAL(10,2)')} AS top10_share_pct
 FROM a WHERE sellers IS NOT NULL"""
+
+
+def seller_delivery_sla(spark: SparkSession, source, within_days: int = 14) -> DataFrame:
+    """Per seller: dated delivered orders and the share received within ``within_days`` of purchase.
+
+    An order counts once per seller that has a line in it; every seller is
+    listed, however few its orders, so a service-level rule can be enforced
+    on all of them.  Lines are first reduced per (seller, order), so a seller
+    holding a large share of the lines is combined map-side.
+    """
+    t = tables(spark, source)
+    per_order = (dated_lines(t, line_columns=("seller_id",))
+                 .groupBy("seller_id", "order_id").agg(F.max("days").alias("days")))
+    return (per_order.groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                 F.count_if(F.col("days") <= within_days).alias("within_sla_orders"))
+            .withColumn("sla_pct", percent("within_sla_orders", "delivered_orders"))
+            .orderBy("seller_id"))
+
+
+SELLER_DELIVERY_SLA_SQL = f"""WITH {_DATED_SQL},
+so AS (SELECT seller_id, order_id, max(days) AS days FROM dl GROUP BY 1, 2),
+s AS (SELECT seller_id, count(*) AS delivered_orders,
+             count(*) FILTER (WHERE days <= 14) AS within_sla_orders
+      FROM so GROUP BY 1)
+SELECT seller_id, delivered_orders, within_sla_orders,
+       {rdiv('100 * within_sla_orders', 'delivered_orders', 2, 'DECIMAL(10,2)')} AS sla_pct
+FROM s ORDER BY seller_id"""

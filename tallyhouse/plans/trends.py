@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import money, percent, ratio
 from tallyhouse.functions.times import year_month
-from tallyhouse.operators.relations import delivered_orders, distinct_orders, lines, rollup_by_order
+from tallyhouse.operators.relations import (
+    dated_orders,
+    delivered_orders,
+    distinct_orders,
+    lines,
+    rollup_by_order,
+)
 from tallyhouse.plans.oracle import LINES_CTE, ORDERS_CTE, cents, rdiv
 from tallyhouse.sources.readers import tables
 
@@ -213,3 +219,45 @@ SELECT year_month, count(*) AS orders,
        {rdiv('sum(margin)', 'count(*)', 1, 'DECIMAL(10,1)')} AS avg_days_early,
        count(*) FILTER (WHERE margin < 0) AS late_orders
 FROM j GROUP BY 1 ORDER BY 1"""
+
+
+def november_peak_delivery(spark: SparkSession, source) -> DataFrame:
+    """Delivery days and late share of orders bought in November against all other months.
+
+    Over delivered orders with a valid receipt time: mean and largest
+    calendar days to receipt, and, among those with an estimated date, the
+    orders received after it.  Two rows, 'november' and 'other months', so
+    the peak season's strain on delivery shows against the rest of the year.
+    """
+    t = tables(spark, source)
+    o = dated_orders(t, "order_estimated_delivery_date").where(F.col("days").isNotNull())
+    late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
+    season = F.when(F.month(PURCHASE) == 11, F.lit("november")).otherwise(F.lit("other months"))
+    return (o.groupBy(season.alias("season"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("days").alias("s"),
+                 F.max("days").alias("max_delivery_days"),
+                 F.count_if(F.col("order_estimated_delivery_date").isNotNull()).alias("judged_orders"),
+                 F.count_if(late).alias("late_orders"))
+            .select("season", "orders", ratio("s", "orders", 1, out=(10, 1)).alias("avg_delivery_days"),
+                    "max_delivery_days", "judged_orders", "late_orders",
+                    percent("late_orders", "judged_orders").alias("late_pct"))
+            .orderBy("season"))
+
+
+NOVEMBER_PEAK_DELIVERY_SQL = f"""WITH {ORDERS_CTE},
+j AS (SELECT CASE WHEN month(order_purchase_timestamp) = 11 THEN 'november'
+                  ELSE 'other months' END AS season,
+             date_diff('day', CAST(order_purchase_timestamp AS DATE),
+                       CAST(order_delivered_customer_date AS DATE)) AS days,
+             CAST(order_delivered_customer_date AS DATE) AS got,
+             CAST(order_estimated_delivery_date AS DATE) AS due
+      FROM o WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+        AND order_purchase_timestamp IS NOT NULL),
+s AS (SELECT season, count(*) AS orders, sum(days) AS sd, max(days) AS max_delivery_days,
+             count(*) FILTER (WHERE due IS NOT NULL) AS judged_orders,
+             count(*) FILTER (WHERE got > due) AS late_orders
+      FROM j GROUP BY 1)
+SELECT season, orders, {rdiv('sd', 'orders', 1, 'DECIMAL(10,1)')} AS avg_delivery_days,
+       CAST(max_delivery_days AS INTEGER) AS max_delivery_days, judged_orders, late_orders,
+       {rdiv('100 * late_orders', 'judged_orders', 2, 'DECIMAL(10,2)')} AS late_pct
+FROM s ORDER BY season"""
