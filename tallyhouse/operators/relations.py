@@ -11,9 +11,10 @@
 
 Exact repeats are collapsed by a distinct over the columns a report needs,
 after pruning the rest (rows equal on a table's key are copies, so nothing
-else can differ).  Lines are deduplicated after the join on ``order_id``: the
-join already partitions them by order, so the distinct needs no shuffle of
-its own.
+else can differ).  Every table is deduplicated before it is joined: the
+distinct's partial aggregation collapses copies map-side, so a row repeated
+very many times never reaches one join task, and a join never multiplies
+copies on both sides.
 """
 
 from __future__ import annotations
@@ -31,19 +32,18 @@ UNKNOWN_CATEGORY = "unknown"
 
 def distinct_orders(t: Tables, *columns: str) -> DataFrame:
     cols = ["order_id", *[c for c in columns if c != "order_id"]]
-    return t.dedup(t.shop_orders.select(cols), by="order_id")
+    return t.dedup(t.shop_orders.select(cols))
 
 
 def delivered_orders(t: Tables, *columns: str) -> DataFrame:
     """Distinct delivered orders with the requested order columns."""
     cols = ["order_id", *[c for c in columns if c not in ("order_id", "order_status")]]
-    return t.dedup(t.shop_orders.where(F.col("order_status") == DELIVERED).select(cols),
-                   by="order_id")
+    return t.dedup(t.shop_orders.where(F.col("order_status") == DELIVERED).select(cols))
 
 
 def distinct_shoppers(t: Tables, *columns: str) -> DataFrame:
     cols = ["customer_id", *[c for c in columns if c != "customer_id"]]
-    return t.dedup(t.shoppers.select(cols), by="customer_id")
+    return t.dedup(t.shoppers.select(cols))
 
 
 # Line columns beyond the key (order_id, order_item_id) that reports ask for.
@@ -62,11 +62,10 @@ def lines(t: Tables, *order_columns: str, line_columns=VALUE_COLUMNS) -> DataFra
     orders = delivered_orders(t, *order_columns)
     keep = ["order_id", "order_item_id", *[c for c in line_columns
                                            if c not in ("order_id", "order_item_id")]]
-    joined = t.order_lines.select(keep).join(orders, "order_id")
-    deduped = t.dedup(joined)
+    joined = t.dedup(t.order_lines.select(keep)).join(orders, "order_id")
     if "price" in keep and "freight_value" in keep:
-        deduped = deduped.withColumn("value", line_value())
-    return deduped
+        joined = joined.withColumn("value", line_value())
+    return joined
 
 
 def category_lines(t: Tables, *order_columns: str, line_columns=VALUE_COLUMNS) -> DataFrame:

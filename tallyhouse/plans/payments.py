@@ -17,8 +17,7 @@ from tallyhouse.sources.readers import tables
 
 def _payments(t, *columns: str) -> DataFrame:
     """Distinct payments with the requested columns (rows equal on the key are copies)."""
-    return t.dedup(t.order_payments.select("order_id", "payment_sequential", *columns),
-                   by="order_id")
+    return t.dedup(t.order_payments.select("order_id", "payment_sequential", *columns))
 
 
 def _per_type(t) -> DataFrame:
@@ -102,7 +101,7 @@ def order_payment_reconciliation(spark: SparkSession, source) -> DataFrame:
     t = tables(spark, source)
     orders = distinct_orders(t, "order_status")
     line_totals = (t.dedup(t.order_lines.select("order_id", "order_item_id", "price",
-                                                "freight_value"), by="order_id")
+                                                "freight_value"))
                    .groupBy("order_id")
                    .agg(F.sum(F.col("price") + F.col("freight_value")).alias("line_total")))
     paid = (_payments(t, "payment_value").groupBy("order_id")

@@ -2,7 +2,8 @@
 
 Adaptive execution re-plans joins and partition counts from measured sizes
 (broadcasting a join side only when its runtime size is below the threshold,
-splitting skewed join partitions, coalescing small shuffle partitions).
+splitting skewed join partitions even at the cost of a later shuffle,
+coalescing small shuffle partitions).
 Times are wall-clock values with no zone, so the session zone is pinned to
 UTC for any conversion Spark makes on the way.
 """
@@ -17,6 +18,9 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even when the split costs one more shuffle after
+    # the join (reports that group by order id right after joining on it).
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",

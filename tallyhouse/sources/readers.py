@@ -201,19 +201,20 @@ class Tables:
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         return cls(spark, None, "frames", dict(frames))
 
-    def dedup(self, df: DataFrame, by: str | None = None) -> DataFrame:
+    def dedup(self, df: DataFrame) -> DataFrame:
         """Collapse exact repeats, unless the tables are known to hold none.
 
         A whole-row distinct keeps every column as a grouping key, so Spark
-        runs it as a hash aggregation (no sort), and it needs no shuffle of its
-        own when the rows are already partitioned by a subset of their columns,
-        as after a join on ``order_id``.  ``by`` names the column the result is
-        joined on next: the rows are hash-partitioned by it first, so the
-        distinct and that join share one shuffle instead of two.
+        runs it as a hash aggregation whose partial step collapses the copies
+        inside each map task: however many copies of a row there are, at most
+        one per task crosses the shuffle.  The result is then shuffled by the
+        join key like any other input, so adaptive execution stays free to
+        split a join key that turns out to be hot (a partitioning fixed by
+        hand would rule that out).
         """
         if self.unique_keys:
             return df
-        return (df.repartition(by) if by else df).distinct()
+        return df.distinct()
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
