@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.exact import percent
+from tallyhouse.functions.exact import percent, ratio
 from tallyhouse.operators.cleaning import dedup_latest_review
 from tallyhouse.plans.oracle import rdiv
 from tallyhouse.plans.sellers import _LATEST_REVIEW_SQL
@@ -27,3 +27,43 @@ REVIEW_SCORE_DISTRIBUTION_SQL = f"""WITH {_LATEST_REVIEW_SQL}
 SELECT review_score, count(*) AS reviews,
        {rdiv('100 * count(*)', 'sum(count(*)) OVER ()', 2, 'DECIMAL(10,2)')} AS pct_of_reviews
 FROM r GROUP BY 1 ORDER BY 1"""
+
+
+def review_engagement_by_score(spark: SparkSession, source) -> DataFrame:
+    """Per review score: how often buyers write a comment, and how fast reviews are answered.
+
+    Over each order's latest review.  A comment counts when its message holds
+    more than spaces; the answer time is the wall-clock hours from the review's
+    creation to its answer, over reviews that carry both times.  Low scores
+    that draw long comments and slow answers point at where service effort
+    pays most.
+    """
+    t = tables(spark, source)
+    r = dedup_latest_review(t.order_reviews)
+    commented = F.length(F.trim("review_comment_message")) > 0
+    timed = F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()
+    secs = F.expr("timestampdiff(SECOND, review_creation_date, review_answer_timestamp)")
+    return (r.groupBy("review_score")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_if(commented).alias("commented_reviews"),
+                 F.count_if(timed).alias("answered_reviews"),
+                 F.sum(F.when(timed, secs)).alias("s"))
+            .select("review_score", "reviews", "commented_reviews",
+                    percent("commented_reviews", "reviews").alias("commented_pct"),
+                    "answered_reviews",
+                    ratio("s", F.col("answered_reviews") * 3600, 2, out=(12, 2)).alias("avg_answer_hours"))
+            .orderBy("review_score"))
+
+
+REVIEW_ENGAGEMENT_BY_SCORE_SQL = f"""WITH {_LATEST_REVIEW_SQL},
+g AS (SELECT review_score, count(*) AS reviews,
+             count(*) FILTER (WHERE length(trim(review_comment_message, ' ')) > 0) AS commented_reviews,
+             count(*) FILTER (WHERE review_creation_date IS NOT NULL
+                                AND review_answer_timestamp IS NOT NULL) AS answered_reviews,
+             sum(CAST(epoch(review_answer_timestamp) - epoch(review_creation_date) AS BIGINT)) AS s
+      FROM r GROUP BY 1)
+SELECT review_score, reviews, commented_reviews,
+       {rdiv('100 * commented_reviews', 'reviews', 2, 'DECIMAL(10,2)')} AS commented_pct,
+       answered_reviews,
+       {rdiv('s', '3600 * answered_reviews', 2, 'DECIMAL(12,2)')} AS avg_answer_hours
+FROM g ORDER BY review_score"""
