@@ -294,3 +294,31 @@ b AS (SELECT CASE WHEN distance_km < 100 THEN '0-99 km' WHEN distance_km < 500 T
 SELECT distance_band, count(*) AS lines, count(DISTINCT order_id) AS orders,
        {rdiv('sum(days)', 'count(*)', 1, 'DECIMAL(10,1)')} AS avg_delivery_days
 FROM b GROUP BY 1 ORDER BY 1"""
+
+
+def state_freight_burden(spark: SparkSession, source) -> DataFrame:
+    """Per customer state: delivered lines, mean price and freight, and freight as a percent of price.
+
+    Every state is listed, most burdened first, so remote regions where
+    shipping weighs most on the buyer stand out for freight negotiation.
+    """
+    t = tables(spark, source)
+    s = (state_lines(t).groupBy(F.col("customer_state").alias("state"))
+         .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("sp"),
+              F.sum("freight_value").alias("sf"))
+         .select("state", "items",
+                 ratio("sp", "items", 2, num_scale=2).alias("avg_price"),
+                 ratio("sf", "items", 2, num_scale=2).alias("avg_freight"),
+                 percent("sf", "sp", num_scale=2, den_scale=2, out=(20, 2))
+                 .alias("freight_pct_of_price")))
+    return s.orderBy(F.desc_nulls_last("freight_pct_of_price"), F.asc("state"))
+
+
+STATE_FREIGHT_BURDEN_SQL = f"""WITH {STATE_CTE},
+c AS (SELECT customer_state AS state, count(*) AS items, sum(price) AS sp, sum(freight_value) AS sf
+      FROM sl GROUP BY 1)
+SELECT state, items,
+       {rdiv(cents('sp'), '100 * items', 2, 'DECIMAL(20,2)')} AS avg_price,
+       {rdiv(cents('sf'), '100 * items', 2, 'DECIMAL(20,2)')} AS avg_freight,
+       {rdiv(f"100 * {cents('sf')}", cents('sp'), 2, 'DECIMAL(20,2)')} AS freight_pct_of_price
+FROM c ORDER BY freight_pct_of_price DESC NULLS LAST, state"""
