@@ -22,6 +22,12 @@ DEFAULTS = {
     # the join (reports that group by order id right after joining on it).
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming deduplication and join state is kept for every key (late rows
+    # must count), so it lives in RocksDB on local disk rather than on the JVM
+    # heap, and each commit uploads only the changed files to the checkpoint.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
