@@ -228,3 +228,37 @@ p AS (SELECT cl.category, cl.order_id, r.review_id, r.review_score FROM cl JOIN
 SELECT category, count(DISTINCT order_id) AS orders, count(DISTINCT review_id) AS reviews,
        {rdiv('sum(review_score)', 'count(*)', 2, 'DECIMAL(10,2)')} AS avg_review_score
 FROM p GROUP BY 1 ORDER BY 1"""
+
+
+def category_late_delivery_rate(spark: SparkSession, source) -> DataFrame:
+    """Per category: judged delivered orders and the share received after their estimated date.
+
+    An order is judged when it has a receipt time and an estimated date, and
+    counts once for each category it has a line in.  Lines are first reduced
+    per (category, order), so a category holding most of the lines is
+    combined map-side.  Every category is listed, worst first.
+    """
+    t = tables(spark, source)
+    judged = (category_lines(t, "order_delivered_customer_date", "order_estimated_delivery_date",
+                             line_columns=())
+              .where(F.col("order_delivered_customer_date").isNotNull()
+                     & F.col("order_estimated_delivery_date").isNotNull()))
+    late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
+    per_order = judged.groupBy("category", "order_id").agg(F.max(late).alias("late"))
+    return (per_order.groupBy("category")
+            .agg(F.count(F.lit(1)).alias("judged_orders"), F.count_if("late").alias("late_orders"))
+            .withColumn("late_pct", percent("late_orders", "judged_orders"))
+            .orderBy(F.desc_nulls_last("late_pct"), F.asc("category")))
+
+
+CATEGORY_LATE_DELIVERY_RATE_SQL = f"""WITH {CATEGORY_CTE},
+co AS (SELECT category, order_id,
+              bool_or(CAST(order_delivered_customer_date AS DATE)
+                      > CAST(order_estimated_delivery_date AS DATE)) AS late
+       FROM cl WHERE order_delivered_customer_date IS NOT NULL
+         AND order_estimated_delivery_date IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT category, count(*) AS judged_orders, count(*) FILTER (WHERE late) AS late_orders
+      FROM co GROUP BY 1)
+SELECT category, judged_orders, late_orders,
+       {rdiv('100 * late_orders', 'judged_orders', 2, 'DECIMAL(10,2)')} AS late_pct
+FROM c ORDER BY late_pct DESC NULLS LAST, category"""
