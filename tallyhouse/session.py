@@ -58,3 +58,22 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def size_shuffle_partitions(spark: SparkSession, root: str,
+                            bytes_per_partition: int = 1 << 30) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the stored size of the input under ``root``.
+
+    One shuffle partition per ``bytes_per_partition`` of stored (compressed)
+    input, and never fewer than the cluster's default parallelism.  Adaptive
+    execution can merge small shuffle partitions but never split a large one,
+    so the count is sized for the largest shuffle; stages that shuffle less
+    are coalesced at run time.  Returns the count it set.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(path).getLength()
+    count = max(spark.sparkContext.defaultParallelism, -(-size // bytes_per_partition))
+    spark.conf.set("spark.sql.shuffle.partitions", str(count))
+    return count

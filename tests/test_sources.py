@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import parse_text_time
 from tallyhouse.model import RAW_SCHEMAS, SCHEMAS, TABLE_NAMES
+from tallyhouse.session import size_shuffle_partitions
 from tallyhouse.sources import (
     SchemaMismatch,
     load_order_reviews,
@@ -109,3 +110,17 @@ def test_store_tables_round_trip_and_overwrite(spark, scratch):
         got, want = compare.rows_of_spark(reopened.table(name)), compare.rows_of_spark(t.table(name))
         assert compare.diff(got, want) is None
     assert spark.table("order_reviews").count() == 4
+
+
+def test_shuffle_partitions_follow_the_input_size(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    size = sum(os.path.getsize(os.path.join(d, f))
+               for d, _, files in os.walk(root) for f in files)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_shuffle_partitions(spark, root) == spark.sparkContext.defaultParallelism
+        n = size_shuffle_partitions(spark, root, bytes_per_partition=64 * 1024)
+        assert n == max(spark.sparkContext.defaultParallelism, -(-size // (64 * 1024)))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(n)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
