@@ -148,24 +148,28 @@ def repeat_revenue_share(spark: SparkSession, source) -> DataFrame:
     A buyer's first order is their earliest delivered order by purchase time
     (order id breaks ties), whether or not it has lines; every later
     delivered order is a repeat order.  Revenue is that of lines of orders
-    whose account is known.  The first order is found by a grouped minimum,
-    which is combined map-side, so a buyer with very many orders never sits
-    in one task; the flag then reaches the orders by a many-to-one join.
+    whose account is known.  Repeat figures are the month's totals less the
+    first orders' share of them: the first order is a grouped minimum per
+    buyer, combined map-side, so a buyer with very many orders never sits in
+    one task, and no per-buyer join back to the orders is needed.  The only
+    join after that is between two results with one row per month.
     """
     t = tables(spark, source)
-    orders = buyer_orders(t, "order_purchase_timestamp")
-    first = (orders.groupBy("customer_unique_id")
-             .agg(F.min(F.struct("order_purchase_timestamp", "order_id")).alias("first")))
-    flagged = (orders.join(first, "customer_unique_id")
-               .select("order_id", "order_purchase_timestamp",
-                       (F.col("order_id") != F.col("first.order_id")).alias("repeat")))
     value = lines(t).groupBy("order_id").agg(F.sum("value").alias("value"))
-    return (value.join(flagged, "order_id")
-            .groupBy(year_month("order_purchase_timestamp").alias("year_month"))
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 F.count_if("repeat").alias("repeat_orders"),
-                 F.sum("value").alias("revenue"),
-                 F.sum(F.when(F.col("repeat"), F.col("value")).otherwise(F.lit(0))).alias("repeat_revenue"))
+    orders = buyer_orders(t, "order_purchase_timestamp").join(value, "order_id", "left")
+    month = year_month("order_purchase_timestamp").alias("year_month")
+    totals = (orders.where(F.col("value").isNotNull()).groupBy(month)
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("value").alias("revenue")))
+    firsts = (orders.groupBy("customer_unique_id")
+              .agg(F.min(F.struct("order_purchase_timestamp", "order_id", "value")).alias("f"))
+              .where(F.col("f.value").isNotNull())
+              .groupBy(year_month("f.order_purchase_timestamp").alias("first_month"))
+              .agg(F.count(F.lit(1)).alias("first_orders"), F.sum("f.value").alias("first_revenue")))
+    joined = totals.join(firsts, totals["year_month"].eqNullSafe(firsts["first_month"]), "left")
+    repeat_orders = F.col("orders") - F.coalesce("first_orders", F.lit(0))
+    repeat_revenue = F.col("revenue") - F.coalesce("first_revenue", F.lit(0))
+    return (joined.select("year_month", "orders", repeat_orders.alias("repeat_orders"),
+                          "revenue", repeat_revenue.alias("repeat_revenue"))
             .select("year_month", "orders", "repeat_orders",
                     money("revenue").alias("revenue_brl"),
                     money("repeat_revenue").alias("repeat_revenue_brl"),
