@@ -20,10 +20,11 @@ from tallyhouse.operators.ranking import global_row_number, top_n
 from tallyhouse.operators.relations import (
     SELLER_VALUE_COLUMNS,
     dated_lines,
+    distinct_orders,
     lines,
     rollup_by_order,
 )
-from tallyhouse.plans.oracle import LINES_CTE, cents, rdiv
+from tallyhouse.plans.oracle import LINES_CTE, ORDERS_CTE, cents, rdiv
 from tallyhouse.sources.readers import tables
 
 
@@ -280,3 +281,35 @@ s AS (SELECT seller_id, count(*) AS delivered_orders,
 SELECT seller_id, delivered_orders, within_sla_orders,
        {rdiv('100 * within_sla_orders', 'delivered_orders', 2, 'DECIMAL(10,2)')} AS sla_pct
 FROM s ORDER BY seller_id"""
+
+
+# Order statuses that mean the order was accepted but never filled.
+UNFILLED_STATUSES = ("canceled", "unavailable")
+
+
+def seller_cancellation_rate(spark: SparkSession, source) -> DataFrame:
+    """Per seller: orders of any status holding one of its lines, and the share left unfilled.
+
+    An order counts once per seller with a line in it; it is unfilled when
+    its status is 'canceled' or 'unavailable'.  Every seller is listed, so
+    sellers who accept orders they cannot fill can be flagged.  Lines are
+    reduced to distinct (order, seller) pairs before the join, map-side.
+    """
+    t = tables(spark, source)
+    pairs = t.dedup(t.order_lines.select("order_id", "seller_id"))
+    unfilled = F.col("order_status").isin(*UNFILLED_STATUSES)
+    return (pairs.join(distinct_orders(t, "order_status"), "order_id")
+            .groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_if(unfilled).alias("unfilled_orders"))
+            .withColumn("unfilled_pct", percent("unfilled_orders", "orders"))
+            .orderBy("seller_id"))
+
+
+SELLER_CANCELLATION_RATE_SQL = f"""WITH {ORDERS_CTE},
+p AS (SELECT DISTINCT order_id, seller_id FROM order_lines),
+s AS (SELECT p.seller_id, count(*) AS orders,
+             count(*) FILTER (WHERE o.order_status IN ('canceled', 'unavailable')) AS unfilled_orders
+      FROM p JOIN o USING (order_id) GROUP BY 1)
+SELECT seller_id, orders, unfilled_orders,
+       {rdiv('100 * unfilled_orders', 'orders', 2, 'DECIMAL(10,2)')} AS unfilled_pct
+FROM s ORDER BY seller_id"""
