@@ -48,3 +48,11 @@ def months_between_labels(start: str | Column, end: str | Column) -> Column:
     """Whole calendar months from the month of ``start`` to the month of ``end``."""
     s, e = _col(start), _col(end)
     return (F.year(e) - F.year(s)) * 12 + (F.month(e) - F.month(s))
+
+
+def received_late() -> Column:
+    """True when an order was received on a later calendar day than its estimated date.
+
+    NULL when either date is missing, so such orders are neither late nor on time.
+    """
+    return F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")

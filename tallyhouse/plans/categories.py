@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import money, percent, ratio
 from tallyhouse.functions.labels import WEIGHT_BANDS, below_bands
-from tallyhouse.functions.times import year_month
+from tallyhouse.functions.times import received_late, year_month
 from tallyhouse.operators.relations import (
     category_lines,
     lines,
@@ -243,7 +243,7 @@ def category_late_delivery_rate(spark: SparkSession, source) -> DataFrame:
                              line_columns=())
               .where(F.col("order_delivered_customer_date").isNotNull()
                      & F.col("order_estimated_delivery_date").isNotNull()))
-    late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
+    late = received_late()
     per_order = judged.groupBy("category", "order_id").agg(F.max(late).alias("late"))
     return (per_order.groupBy("category")
             .agg(F.count(F.lit(1)).alias("judged_orders"), F.count_if("late").alias("late_orders"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.exact import money, percent, ratio
 from tallyhouse.functions.geo import haversine_km
 from tallyhouse.functions.labels import DISTANCE_BANDS, below_bands
-from tallyhouse.functions.times import calendar_days, year_month
+from tallyhouse.functions.times import calendar_days, received_late, year_month
 from tallyhouse.operators.cleaning import zip_centroids
 from tallyhouse.operators.relations import (
     SELLER_VALUE_COLUMNS,
@@ -118,7 +118,7 @@ def late_delivery_rate_by_state(spark: SparkSession, source) -> DataFrame:
     """Share of judged delivered orders received after their estimated date, per state."""
     t = tables(spark, source)
     judged = _judged_orders_by_state(t).where(F.col("order_estimated_delivery_date").isNotNull())
-    late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
+    late = received_late()
     return (judged.groupBy(F.col("customer_state").alias("state"))
             .agg(F.count(F.lit(1)).alias("judged_orders"), F.count_if(late).alias("late_orders"))
             .withColumn("late_pct", percent("late_orders", "judged_orders"))

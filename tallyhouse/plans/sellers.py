@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import money, percent, ratio
 from tallyhouse.functions.labels import SPEED_BUCKETS, below_bands
-from tallyhouse.functions.times import year_month
+from tallyhouse.functions.times import received_late, year_month
 from tallyhouse.operators.cleaning import dedup_latest_review
 from tallyhouse.operators.ranking import global_row_number, top_n
 from tallyhouse.operators.relations import (
@@ -160,7 +160,7 @@ def seller_scorecard(spark: SparkSession, source) -> DataFrame:
     base = lines(t, "order_purchase_timestamp", "order_delivered_customer_date",
                  "order_estimated_delivery_date", line_columns=SELLER_VALUE_COLUMNS)
     days = F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_purchase_timestamp"))
-    late = (F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date"))
+    late = received_late()
     # Reduce per (seller, order) first: the order count and the late-order
     # count become plain counts, with no distinct aggregation.
     per_order = (base.groupBy("seller_id", "order_id")

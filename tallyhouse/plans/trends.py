@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import money, percent, ratio
-from tallyhouse.functions.times import year_month
+from tallyhouse.functions.times import received_late, year_month
 from tallyhouse.operators.relations import (
     dated_orders,
     delivered_orders,
@@ -231,7 +231,7 @@ def november_peak_delivery(spark: SparkSession, source) -> DataFrame:
     """
     t = tables(spark, source)
     o = dated_orders(t, "order_estimated_delivery_date").where(F.col("days").isNotNull())
-    late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
+    late = received_late()
     season = F.when(F.month(PURCHASE) == 11, F.lit("november")).otherwise(F.lit("other months"))
     return (o.groupBy(season.alias("season"))
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("days").alias("s"),
