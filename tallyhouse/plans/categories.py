@@ -262,3 +262,39 @@ c AS (SELECT category, count(*) AS judged_orders, count(*) FILTER (WHERE late) A
 SELECT category, judged_orders, late_orders,
        {rdiv('100 * late_orders', 'judged_orders', 2, 'DECIMAL(10,2)')} AS late_pct
 FROM c ORDER BY late_pct DESC NULLS LAST, category"""
+
+
+def category_installment_profile(spark: SparkSession, source) -> DataFrame:
+    """Per category: payments of delivered orders with a line in it, card share and card installments.
+
+    An order's payment transactions count once for each category the order
+    has a line in.  ``card_pct`` is the share of those transactions paid by
+    credit card and ``avg_card_installments`` the mean installments of the
+    card payments, showing which categories buyers finance.
+    """
+    t = tables(spark, source)
+    pairs = category_lines(t, line_columns=()).select("category", "order_id").distinct()
+    payments = t.dedup(t.order_payments.select("order_id", "payment_sequential", "payment_type",
+                                               "payment_installments"))
+    card = F.col("payment_type") == "credit_card"
+    return (pairs.join(payments, "order_id").groupBy("category")
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 F.count_if(card).alias("card_transactions"),
+                 F.sum(F.when(card, F.col("payment_installments"))).alias("s"))
+            .select("category", "transactions", "card_transactions",
+                    percent("card_transactions", "transactions").alias("card_pct"),
+                    ratio("s", "card_transactions", 2, out=(10, 2)).alias("avg_card_installments"))
+            .orderBy("category"))
+
+
+CATEGORY_INSTALLMENT_PROFILE_SQL = f"""WITH {CATEGORY_CTE},
+co AS (SELECT DISTINCT category, order_id FROM cl),
+p AS (SELECT DISTINCT * FROM order_payments),
+g AS (SELECT co.category, count(*) AS transactions,
+             count(*) FILTER (WHERE p.payment_type = 'credit_card') AS card_transactions,
+             sum(p.payment_installments) FILTER (WHERE p.payment_type = 'credit_card') AS s
+      FROM co JOIN p USING (order_id) GROUP BY 1)
+SELECT category, transactions, card_transactions,
+       {rdiv('100 * card_transactions', 'transactions', 2, 'DECIMAL(10,2)')} AS card_pct,
+       {rdiv('s', 'card_transactions', 2, 'DECIMAL(10,2)')} AS avg_card_installments
+FROM g ORDER BY category"""
