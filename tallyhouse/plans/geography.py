@@ -195,7 +195,7 @@ SELECT m.seller_state, sl.customer_state, count(DISTINCT sl.order_id) AS orders,
 FROM sl JOIN merchants m USING (seller_id) GROUP BY 1, 2 ORDER BY 1, 2"""
 
 
-def _line_distances(t, *order_columns: str) -> DataFrame:
+def _line_distances(t, *order_columns: str, line_columns=("seller_id",)) -> DataFrame:
     """Lines with the great-circle distance between customer and seller zip centroids.
 
     Zip prefixes are five-digit numbers, so the centroid table has at most
@@ -205,7 +205,7 @@ def _line_distances(t, *order_columns: str) -> DataFrame:
     centroids = F.broadcast(zip_centroids(t.geo_samples).select("zip_code_prefix", "lat", "lng"))
     sellers = t.dedup(t.merchants.select("seller_id", "seller_zip_code_prefix"))
     base = (state_lines(t, *order_columns, shopper_columns=("customer_zip_code_prefix",),
-                        line_columns=("seller_id",))
+                        line_columns=line_columns)
             .join(sellers, "seller_id"))
     cust = centroids.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
                             F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
@@ -271,7 +271,7 @@ _DISTANCE_SQL = f"""{STATE_CTE}, {_CENTROIDS_SQL},
 m AS (SELECT DISTINCT seller_id, seller_zip_code_prefix FROM merchants),
 d AS (
   SELECT sl.order_id, sl.order_item_id, sl.seller_id, sl.order_purchase_timestamp,
-         sl.order_delivered_customer_date,
+         sl.order_delivered_customer_date, sl.price, sl.freight_value,
          2 * 6371.0 * asin(least(1.0, sqrt(
            pow(sin((radians(CAST(zs.lat AS DOUBLE)) - radians(CAST(zc.lat AS DOUBLE))) / 2), 2)
            + cos(radians(CAST(zc.lat AS DOUBLE))) * cos(radians(CAST(zs.lat AS DOUBLE)))
@@ -322,3 +322,35 @@ SELECT state, items,
        {rdiv(cents('sf'), '100 * items', 2, 'DECIMAL(20,2)')} AS avg_freight,
        {rdiv(f"100 * {cents('sf')}", cents('sp'), 2, 'DECIMAL(20,2)')} AS freight_pct_of_price
 FROM c ORDER BY freight_pct_of_price DESC NULLS LAST, state"""
+
+
+def freight_by_distance_band(spark: SparkSession, source) -> DataFrame:
+    """Mean freight per delivered line and freight as a percent of price, by distance band.
+
+    Distance is the great-circle km between the customer's and the seller's
+    zip-prefix centroids; lines whose either prefix has no coordinates drop
+    out.  Shows how shipping charges grow with distance, for pricing freight.
+    """
+    t = tables(spark, source)
+    d = _line_distances(t, line_columns=("seller_id", "price", "freight_value"))
+    return (d.groupBy(below_bands(F.col("distance_km"), DISTANCE_BANDS).alias("distance_band"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("sp"),
+                 F.sum("freight_value").alias("sf"))
+            .select("distance_band", "lines",
+                    ratio("sf", "lines", 2, num_scale=2).alias("avg_freight"),
+                    percent("sf", "sp", num_scale=2, den_scale=2, out=(20, 2))
+                    .alias("freight_pct_of_price"))
+            .orderBy("distance_band"))
+
+
+FREIGHT_BY_DISTANCE_BAND_SQL = f"""WITH {_DISTANCE_SQL},
+b AS (SELECT CASE WHEN distance_km < 100 THEN '0-99 km' WHEN distance_km < 500 THEN '100-499 km'
+                  WHEN distance_km < 1000 THEN '500-999 km' ELSE '1000+ km' END AS distance_band,
+             price, freight_value
+      FROM d),
+g AS (SELECT distance_band, count(*) AS lines, sum(price) AS sp, sum(freight_value) AS sf
+      FROM b GROUP BY 1)
+SELECT distance_band, lines,
+       {rdiv(cents('sf'), '100 * lines', 2, 'DECIMAL(20,2)')} AS avg_freight,
+       {rdiv(f"100 * {cents('sf')}", cents('sp'), 2, 'DECIMAL(20,2)')} AS freight_pct_of_price
+FROM g ORDER BY 1"""
