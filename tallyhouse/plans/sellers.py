@@ -9,7 +9,7 @@ aggregation keyed by (seller, order).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import money, percent, ratio
@@ -313,3 +313,39 @@ s AS (SELECT p.seller_id, count(*) AS orders,
 SELECT seller_id, orders, unfilled_orders,
        {rdiv('100 * unfilled_orders', 'orders', 2, 'DECIMAL(10,2)')} AS unfilled_pct
 FROM s ORDER BY seller_id"""
+
+
+def seller_monthly_review_score(spark: SparkSession, source, min_orders: int = 50) -> DataFrame:
+    """Per seller and purchase month: scored delivered orders and their mean latest-review score.
+
+    An order counts once per seller with a line in it, when its latest review
+    carries a score.  Only sellers with at least ``min_orders`` such orders
+    over all months are listed, so a slipping seller's monthly trend stands
+    on enough reviews.  The per-seller total is a window over the seller's
+    month rows, a few dozen at most.
+    """
+    t = tables(spark, source)
+    reviews = (dedup_latest_review(t.order_reviews).select("order_id", "review_score")
+               .where(F.col("review_score").isNotNull()))
+    pairs = (lines(t, "order_purchase_timestamp", line_columns=("seller_id",))
+             .select("seller_id", "order_id", "order_purchase_timestamp").distinct())
+    per_month = (pairs.join(reviews, "order_id")
+                 .groupBy("seller_id", year_month("order_purchase_timestamp").alias("year_month"))
+                 .agg(F.count(F.lit(1)).alias("reviewed_orders"), F.sum("review_score").alias("s")))
+    seller_total = F.sum("reviewed_orders").over(Window.partitionBy("seller_id"))
+    return (per_month.withColumn("all_orders", seller_total)
+            .where(F.col("all_orders") >= min_orders)
+            .select("seller_id", "year_month", "reviewed_orders",
+                    ratio("s", "reviewed_orders", 2, out=(10, 2)).alias("avg_review_score"))
+            .orderBy("seller_id", "year_month"))
+
+
+SELLER_MONTHLY_REVIEW_SCORE_SQL = f"""WITH {LINES_CTE}, {_LATEST_REVIEW_SQL},
+pr AS (SELECT DISTINCT seller_id, order_id, order_purchase_timestamp FROM l),
+m AS (SELECT pr.seller_id, strftime(pr.order_purchase_timestamp, '%Y-%m') AS year_month,
+             count(*) AS reviewed_orders, sum(r.review_score) AS s
+      FROM pr JOIN r USING (order_id) WHERE r.review_score IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT *, sum(reviewed_orders) OVER (PARTITION BY seller_id) AS all_orders FROM m)
+SELECT seller_id, year_month, reviewed_orders,
+       {rdiv('s', 'reviewed_orders', 2, 'DECIMAL(10,2)')} AS avg_review_score
+FROM w WHERE all_orders >= 50 ORDER BY seller_id, year_month"""
