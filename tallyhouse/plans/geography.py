@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import money, percent, ratio
 from tallyhouse.functions.geo import haversine_km
-from tallyhouse.functions.labels import DISTANCE_BANDS, below_bands
+from tallyhouse.functions.labels import DISTANCE_BANDS, UNFILLED_STATUSES, below_bands
 from tallyhouse.functions.times import calendar_days, received_late, year_month
 from tallyhouse.operators.cleaning import zip_centroids
 from tallyhouse.operators.relations import (
     SELLER_VALUE_COLUMNS,
     dated_orders,
     delivered_orders,
+    distinct_orders,
     distinct_shoppers,
     lines,
     rollup_by_order,
@@ -354,3 +355,29 @@ SELECT distance_band, lines,
        {rdiv(cents('sf'), '100 * lines', 2, 'DECIMAL(20,2)')} AS avg_freight,
        {rdiv(f"100 * {cents('sf')}", cents('sp'), 2, 'DECIMAL(20,2)')} AS freight_pct_of_price
 FROM g ORDER BY 1"""
+
+
+def state_cancellation_rate(spark: SparkSession, source) -> DataFrame:
+    """Per customer state: orders of any status and the share that end canceled or unavailable.
+
+    Orders whose account is unknown drop out.  Every state is listed, worst
+    first, to show where fulfilment fails by region.
+    """
+    t = tables(spark, source)
+    orders = distinct_orders(t, "customer_id", "order_status").join(
+        distinct_shoppers(t, "customer_state"), "customer_id")
+    unfilled = F.col("order_status").isin(*UNFILLED_STATUSES)
+    return (orders.groupBy(F.col("customer_state").alias("state"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_if(unfilled).alias("unfilled_orders"))
+            .withColumn("unfilled_pct", percent("unfilled_orders", "orders"))
+            .orderBy(F.desc_nulls_last("unfilled_pct"), F.asc("state")))
+
+
+STATE_CANCELLATION_RATE_SQL = f"""WITH {ORDERS_CTE},
+acc AS (SELECT DISTINCT customer_id, customer_state FROM shoppers),
+s AS (SELECT acc.customer_state AS state, count(*) AS orders,
+             count(*) FILTER (WHERE o.order_status IN ('canceled', 'unavailable')) AS unfilled_orders
+      FROM o JOIN acc USING (customer_id) GROUP BY 1)
+SELECT state, orders, unfilled_orders,
+       {rdiv('100 * unfilled_orders', 'orders', 2, 'DECIMAL(10,2)')} AS unfilled_pct
+FROM s ORDER BY unfilled_pct DESC NULLS LAST, state"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import money, percent, ratio
-from tallyhouse.functions.labels import SPEED_BUCKETS, below_bands
+from tallyhouse.functions.labels import SPEED_BUCKETS, UNFILLED_STATUSES, below_bands
 from tallyhouse.functions.times import received_late, year_month
 from tallyhouse.operators.cleaning import dedup_latest_review
 from tallyhouse.operators.ranking import global_row_number, top_n
@@ -283,10 +283,6 @@ SELECT seller_id, delivered_orders, within_sla_orders,
 FROM s ORDER BY seller_id"""
 
 
-# Order statuses that mean the order was accepted but never filled.
-UNFILLED_STATUSES = ("canceled", "unavailable")
-
-
 def seller_cancellation_rate(spark: SparkSession, source) -> DataFrame:
     """Per seller: orders of any status holding one of its lines, and the share left unfilled.
 
