@@ -16,6 +16,7 @@ from tallyhouse.functions.labels import WEIGHT_BANDS, below_bands
 from tallyhouse.functions.times import received_late, year_month
 from tallyhouse.operators.relations import (
     category_lines,
+    distinct_shoppers,
     lines,
     rollup_by_order,
 )
@@ -298,3 +299,34 @@ SELECT category, transactions, card_transactions,
        {rdiv('100 * card_transactions', 'transactions', 2, 'DECIMAL(10,2)')} AS card_pct,
        {rdiv('s', 'card_transactions', 2, 'DECIMAL(10,2)')} AS avg_card_installments
 FROM g ORDER BY category"""
+
+
+def category_repeat_purchase_rate(spark: SparkSession, source) -> DataFrame:
+    """Per category: buyers with a delivered order in it, and those who ordered in it again.
+
+    A buyer is a person (``customer_unique_id``) behind an order's account;
+    a repeat buyer of a category has two or more distinct delivered orders
+    with a line in it.  Rows are reduced per (category, buyer) first, so a
+    buyer with very many orders is combined map-side.  Every category is
+    listed, highest repeat share first.
+    """
+    t = tables(spark, source)
+    buyers = distinct_shoppers(t, "customer_unique_id")
+    per_buyer = (category_lines(t, "customer_id", line_columns=()).join(buyers, "customer_id")
+                 .select("category", "customer_unique_id", "order_id").distinct()
+                 .groupBy("category", "customer_unique_id").agg(F.count(F.lit(1)).alias("n")))
+    return (per_buyer.groupBy("category")
+            .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("n") >= 2).alias("repeat_buyers"))
+            .withColumn("repeat_pct", percent("repeat_buyers", "buyers"))
+            .orderBy(F.desc_nulls_last("repeat_pct"), F.asc("category")))
+
+
+CATEGORY_REPEAT_PURCHASE_RATE_SQL = f"""WITH {CATEGORY_CTE},
+acc AS (SELECT DISTINCT customer_id, customer_unique_id FROM shoppers),
+b AS (SELECT cl.category, acc.customer_unique_id, count(DISTINCT cl.order_id) AS n
+      FROM cl JOIN acc USING (customer_id) GROUP BY 1, 2),
+c AS (SELECT category, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers
+      FROM b GROUP BY 1)
+SELECT category, buyers, repeat_buyers,
+       {rdiv('100 * repeat_buyers', 'buyers', 2, 'DECIMAL(10,2)')} AS repeat_pct
+FROM c ORDER BY repeat_pct DESC NULLS LAST, category"""
