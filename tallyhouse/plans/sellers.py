@@ -345,3 +345,44 @@ w AS (SELECT *, sum(reviewed_orders) OVER (PARTITION BY seller_id) AS all_orders
 SELECT seller_id, year_month, reviewed_orders,
        {rdiv('s', 'reviewed_orders', 2, 'DECIMAL(10,2)')} AS avg_review_score
 FROM w WHERE all_orders >= 50 ORDER BY seller_id, year_month"""
+
+
+def dispatch_lag_by_seller_state(spark: SparkSession, source) -> DataFrame:
+    """Per seller state: orders handed to the carrier, and mean and largest hours from approval.
+
+    Over orders of any status with both a payment approval time and a
+    carrier handoff time; an order counts once per seller state it has a
+    line from.  Wall-clock hours, negative when the handoff is recorded
+    before the approval.  Shows which regions' sellers are slow to ship.
+    """
+    t = tables(spark, source)
+    orders = (distinct_orders(t, "order_approved_at", "order_delivered_carrier_date")
+              .where(F.col("order_approved_at").isNotNull()
+                     & F.col("order_delivered_carrier_date").isNotNull())
+              .withColumn("lag_s", F.expr(
+                  "timestampdiff(SECOND, order_approved_at, order_delivered_carrier_date)")))
+    sellers = t.dedup(t.merchants.select("seller_id", "seller_state"))
+    pairs = t.dedup(t.order_lines.select("order_id", "seller_id")).join(sellers, "seller_id")
+    per_state = (pairs.join(orders, "order_id")
+                 .select("seller_state", "order_id", "lag_s").distinct()
+                 .groupBy("seller_state")
+                 .agg(F.count(F.lit(1)).alias("orders"), F.sum("lag_s").alias("s"),
+                      F.max("lag_s").alias("mx")))
+    return (per_state.select(
+        "seller_state", "orders",
+        ratio("s", F.col("orders") * 3600, 2, out=(12, 2)).alias("avg_dispatch_hours"),
+        ratio("mx", F.lit(3600), 2, out=(12, 2)).alias("max_dispatch_hours"))
+        .orderBy("seller_state"))
+
+
+DISPATCH_LAG_BY_SELLER_STATE_SQL = f"""WITH {ORDERS_CTE},
+p AS (SELECT DISTINCT order_id, seller_id FROM order_lines),
+m AS (SELECT DISTINCT seller_id, seller_state FROM merchants),
+d AS (SELECT DISTINCT m.seller_state, o.order_id,
+             CAST(epoch(o.order_delivered_carrier_date) - epoch(o.order_approved_at) AS BIGINT) AS lag_s
+      FROM p JOIN m USING (seller_id) JOIN o USING (order_id)
+      WHERE o.order_approved_at IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL)
+SELECT seller_state, count(*) AS orders,
+       {rdiv('sum(lag_s)', '3600 * count(*)', 2, 'DECIMAL(12,2)')} AS avg_dispatch_hours,
+       {rdiv('max(lag_s)', '3600', 2, 'DECIMAL(12,2)')} AS max_dispatch_hours
+FROM d GROUP BY 1 ORDER BY 1"""
