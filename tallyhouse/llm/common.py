@@ -42,14 +42,30 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Lets Spark drop rows that a join won't match by a Bloom filter before they are shuffled, at any size.
+EARLY_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": str(1 << 30),
+}
+
+
+def stored(df: DataFrame, name: str, settings: dict[str, str] | None = None) -> DataFrame:
     """Write a result to shared storage and read it back, so that later stages don't recompute it.
 
-    The copy outlives lost executors, unlike a cached one.
+    The copy outlives lost executors, unlike a cached one.  ``settings`` of the
+    session hold while the result is made.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_folder(df.sparkSession, name)
+    before = {key: spark.conf.get(key) for key in settings or {}}
+    try:
+        for key, value in (settings or {}).items():
+            spark.conf.set(key, value)
+        df.write.parquet(path)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def map_rows(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str,

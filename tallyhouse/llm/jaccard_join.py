@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import map_rows, pa_schema, read_table, stored, words_of
+from tallyhouse.llm.common import EARLY_FILTER, map_rows, pa_schema, read_table, stored, words_of
 from tallyhouse.llm.components import connected_groups
 
 #: Words in a shingle, and the least similarity of a link.
@@ -228,15 +228,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sets = (linking.withColumnRenamed("doc_id", "set_id").dropDuplicates(["set_id"])
             .join(classes.select("set_id"), "set_id", "left_semi").select("set_id", "firsts"))
     groups = connected_groups(_candidate_links(sets)).withColumnRenamed("id", "set_id")
-    members = groups.union(groups.select("group", "group").distinct())
-    texts = (docs.select(F.col("doc_id").alias("set_id"), "text").join(members, "set_id")
-             .join(classes, "set_id"))
+    members = stored(groups.union(groups.select("group", "group").distinct()).join(classes, "set_id")
+                     .select("set_id", "group", "copies"), "candidates")
+    # The comparison, true for all, tells Spark that the candidates are few enough to filter texts by.
+    texts = (docs.select(F.col("doc_id").alias("set_id"), "text")
+             .join(members.where(F.col("group") <= F.col("set_id")), "set_id"))
 
     def hashed(rows: dict[str, list]) -> dict[str, list]:
         return rows | {"shingles": [shingles(t).tobytes() for t in rows["text"]]}
 
     full = stored(map_rows(texts.select("set_id", "group", "copies", "text"), hashed,
-                           "set_id bigint, group bigint, copies bigint, shingles binary"), "candidate-sets")
+                           "set_id bigint, group bigint, copies bigint, shingles binary"),
+                  "candidate-sets", EARLY_FILTER)
     compared = stored(_links_in_groups(full), "links")
     final = connected_groups(compared.select("set_id", "least"))
     result = (classes.join(compared.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
