@@ -18,9 +18,12 @@ def clean_zero_dates(orders: DataFrame, columns=TEXT_TIME_COLUMNS) -> DataFrame:
 REVIEW_COLUMNS = SCHEMAS["order_reviews"].fieldNames()
 
 
-def dedup_latest_review(reviews: DataFrame) -> DataFrame:
+def dedup_latest_review(reviews: DataFrame, *columns: str) -> DataFrame:
     """Keep one review per order: latest answered, then latest created, then greatest id.
 
+    With ``columns`` the result has order_id and these only, so texts that a
+    report doesn't use are neither read nor shuffled.
+
     NULL times rank below any time.  Written as a per-order ``max`` of a struct
     whose leading fields are the ranking keys, so the choice is made by a
     partial and a final aggregate: a busy order never gathers all its reviews
@@ -30,9 +33,11 @@ def dedup_latest_review(reviews: DataFrame) -> DataFrame:
         F.col("review_answer_timestamp").alias("a"),
         F.col("review_creation_date").alias("c"),
         F.col("review_id").alias("r"),
-        *[F.col(c) for c in REVIEW_COLUMNS if c not in ("review_id", "order_id")],
+        *[F.col(c) for c in columns or REVIEW_COLUMNS if c not in ("review_id", "order_id")],
     )
     best = reviews.groupBy("order_id").agg(F.max(ranked).alias("best"))
+    if columns:
+        return best.select("order_id", *[F.col(f"best.{c}").alias(c) for c in columns])
     return best.select(
         F.col("best.r").alias("review_id"),
         "order_id",

@@ -72,15 +72,11 @@ def category_lines(t: Tables, *order_columns: str, line_columns=VALUE_COLUMNS) -
     """Lines whose product is known, with ``category`` (English name or 'unknown')."""
     line_columns = ("product_id", *[c for c in line_columns if c != "product_id"])
     products = t.products.select("product_id", "product_category_name")
-    # The category lookup is a fixed list of a few dozen names, so it is
-    # broadcast; products grow with the catalogue and are left to the planner.
-    names = F.broadcast(t.dedup(t.category_names.select(
-        "product_category_name", "product_category_name_english")))
-    return (lines(t, *order_columns, line_columns=line_columns)
-            .join(products, "product_id")
-            .join(names, "product_category_name", "left")
-            .withColumn("category", F.coalesce("product_category_name_english",
-                                               F.lit(UNKNOWN_CATEGORY))))
+    names = t.dedup(t.category_names.select("product_category_name", "product_category_name_english"))
+    # Names are attached to the products, which are far fewer than the lines.
+    named = (products.join(names, "product_category_name", "left")
+             .withColumn("category", F.coalesce("product_category_name_english", F.lit(UNKNOWN_CATEGORY))))
+    return lines(t, *order_columns, line_columns=line_columns).join(named, "product_id")
 
 
 def state_lines(t: Tables, *order_columns: str, shopper_columns=("customer_state",),

@@ -1,6 +1,6 @@
 """Product category reports: rankings, freight burden, monthly mix, products.
 
-The category lookup is a fixed list of a few dozen names; it is broadcast.
+The category lookup is a short list of names, which Spark broadcasts by its measured size.
 Product lookups grow with the catalogue and are joined by the planner's
 choice (adaptive execution broadcasts them only when their measured size is
 small).
@@ -120,7 +120,7 @@ FROM cl GROUP BY 1, 2 ORDER BY revenue_brl DESC, product_id LIMIT 10"""
 def untranslated_categories(spark: SparkSession, source) -> DataFrame:
     """Category keys with no English name, and products with no category, with their sales."""
     t = tables(spark, source)
-    names = F.broadcast(t.category_names.select("product_category_name").distinct())
+    names = t.category_names.select("product_category_name").distinct()
     untranslated = (t.products.select("product_id", "product_category_name")
                     .join(names, "product_category_name", "left_anti"))
     per_product = (lines(t, line_columns=("product_id", "price", "freight_value"))

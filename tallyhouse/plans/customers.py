@@ -7,12 +7,12 @@ so a delivered order without lines still counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.exact import money, percent
+from tallyhouse.functions.exact import money, percent, ratio
 from tallyhouse.functions.labels import frequency_segment
-from tallyhouse.functions.times import months_between_labels, year_month
+from tallyhouse.functions.times import calendar_days, year_month
 from tallyhouse.operators.relations import buyer_orders, lines
 from tallyhouse.plans.oracle import BUYERS_CTE, LINES_CTE, cents, rdiv
 from tallyhouse.sources.readers import tables
@@ -20,7 +20,7 @@ from tallyhouse.sources.readers import tables
 
 def _orders_per_buyer(t) -> DataFrame:
     return (buyer_orders(t).groupBy("customer_unique_id")
-            .agg(F.count_distinct("order_id").alias("n")))
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def repeat_buyer_rate(spark: SparkSession, source) -> DataFrame:
@@ -65,7 +65,7 @@ def repeat_rate_by_state(spark: SparkSession, source) -> DataFrame:
     t = tables(spark, source)
     per_buyer = (buyer_orders(t, "order_purchase_timestamp", shopper_columns=("customer_state",))
                  .groupBy("customer_unique_id")
-                 .agg(F.count_distinct("order_id").alias("n"),
+                 .agg(F.count(F.lit(1)).alias("n"),
                       F.min(F.struct("order_purchase_timestamp", "customer_state")).alias("first")))
     return (per_buyer.groupBy(F.col("first.customer_state").alias("state"))
             .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("n") >= 2).alias("repeat_buyers"))
@@ -87,21 +87,20 @@ FROM s ORDER BY state"""
 def buyer_cohort_retention(spark: SparkSession, source) -> DataFrame:
     """Buyers by month of first delivered order, and how many order again in later months."""
     t = tables(spark, source)
-    bo = buyer_orders(t, "order_purchase_timestamp")
-    first = (bo.groupBy("customer_unique_id")
-             .agg(F.min("order_purchase_timestamp").alias("first_ts")))
-    active = (bo.join(first, "customer_unique_id")
-              .select("customer_unique_id",
-                      year_month("first_ts").alias("cohort_month"),
-                      months_between_labels("first_ts", "order_purchase_timestamp")
-                      .cast("int").alias("months_since")))
-    sizes = first.groupBy(year_month("first_ts").alias("cohort_month")).agg(
-        F.count(F.lit(1)).alias("cohort_size"))
-    # Per cohort and month: distinct buyers; the cohort sizes are one row per month.
-    return (active.groupBy("cohort_month", "months_since")
-            .agg(F.count_distinct("customer_unique_id").alias("active_buyers"))
-            .join(sizes, "cohort_month")
-            .select("cohort_month", "months_since", "cohort_size", "active_buyers")
+    month = (F.year("order_purchase_timestamp") * 12 + F.month("order_purchase_timestamp") - 1)
+    # A buyer's months are as many as the calendar has, however many orders they hold.
+    buyers = (buyer_orders(t, "order_purchase_timestamp")
+              .groupBy("customer_unique_id").agg(F.collect_set(month).alias("months"))
+              .select(F.array_min("months").alias("first"), "months"))
+    active = (buyers.select("first", F.explode("months").alias("month"))
+              .groupBy("first", "month").agg(F.count(F.lit(1)).alias("active_buyers")))
+    # Every buyer is active in the first month, so that count is the cohort's size.
+    sizes = active.where("month = first").select("first", F.col("active_buyers").alias("cohort_size"))
+    year = F.floor(F.col("first") / 12)
+    return (active.join(sizes, "first")
+            .select(F.format_string("%04d-%02d", year, F.col("first") % 12 + 1).alias("cohort_month"),
+                    (F.col("month") - F.col("first")).cast("int").alias("months_since"),
+                    "cohort_size", "active_buyers")
             .orderBy("cohort_month", "months_since"))
 
 
@@ -125,7 +124,7 @@ def buyer_lifetime_value(spark: SparkSession, source) -> DataFrame:
                    .groupBy("order_id").agg(F.sum("value").alias("v")))
     return (bo.join(order_value, "order_id", "left")
             .groupBy("customer_unique_id")
-            .agg(F.count_distinct("order_id").alias("orders"),
+            .agg(F.count(F.lit(1)).alias("orders"),
                  money(F.coalesce(F.sum("v"), F.lit(0))).alias("revenue_brl"),
                  F.min("order_purchase_timestamp").alias("first_purchase"),
                  F.max("order_purchase_timestamp").alias("last_purchase")))
@@ -195,3 +194,35 @@ SELECT year_month, orders, repeat_orders, CAST(revenue AS DECIMAL(20,2)) AS reve
        CAST(repeat_revenue AS DECIMAL(20,2)) AS repeat_revenue_brl,
        {rdiv(cents('repeat_revenue') + ' * 100', cents('revenue'), 2, 'DECIMAL(10,2)')} AS repeat_revenue_pct
 FROM m ORDER BY year_month"""
+
+
+WINBACK_DAYS = (30, 60, 90)
+
+
+def time_to_next_order(spark: SparkSession, source) -> DataFrame:
+    """Per win-back mark, how many delivered orders were followed by another of the buyer's in time.
+
+    Only orders old enough to have had that many days until the latest purchase
+    count, so recent orders don't look like lost buyers.
+    """
+    t = tables(spark, source)
+    following = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
+    days = calendar_days("order_purchase_timestamp", F.lead("order_purchase_timestamp").over(following))
+    day = F.to_date("order_purchase_timestamp").alias("day")
+    orders = buyer_orders(t, "order_purchase_timestamp").select(day, days.alias("days"))
+    # One row per purchase date, so the whole-frame window below is over a calendar.
+    dates = (orders.groupBy("day").agg(F.count(F.lit(1)).alias("orders"), F.array(*[
+        F.struct(F.lit(mark).alias("day_mark"), F.count_if(F.col("days") <= mark).alias("reordered"),
+                 F.sum(F.when(F.col("days") <= mark, F.col("days"))).alias("days")) for mark in WINBACK_DAYS])
+        .alias("marks")))
+    latest = t.shop_orders.agg(F.max(F.to_date("order_purchase_timestamp")).alias("day"))
+    marks = (dates.unionByName(latest, allowMissingColumns=True)
+             .withColumn("latest", F.max("day").over(Window.partitionBy()))
+             .select("day", "latest", "orders", F.inline("marks"))
+             .groupBy("day_mark").agg(*[
+                 F.coalesce(F.sum(F.when(F.datediff("latest", "day") >= F.col("day_mark"), F.col(c))), F.lit(0)).alias(c)
+                 for c in ("orders", "reordered", "days")]))
+    return (marks.select("day_mark", "orders", "reordered", (F.col("orders") - F.col("reordered")).alias("not_reordered"),
+                         percent("reordered", "orders").alias("reordered_pct"),
+                         ratio("days", "reordered", 2, out=(10, 2)).alias("avg_days_to_next"))
+            .orderBy("day_mark"))

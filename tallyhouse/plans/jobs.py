@@ -6,23 +6,25 @@ link, and writes the clean tables and the quarantined rows under one root.
 ``run_all_reports`` runs the eighteen business reports over that clean store
 and saves each result.
 
-Every write replaces what was there, so a rerun gives the same store.  Tables
-are written parents first, and each child is screened against its parent as
-stored (read back from disk), which also cuts the lineage between steps.
+Every run writes a new version and publishes it when all nine tables are
+complete, so a stopped run leaves the store as it was, and earlier results stay
+readable.  Earlier versions may be deleted once nothing reads them.  Tables are
+written parents first, and each child is screened against its parent as stored
+(read back from disk), which also cuts the lineage between steps.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.model import KEYS, LINKS, REQUIRED, SCHEMAS, TABLE_NAMES
 from tallyhouse.plans import categories, customers, geography, payments, sellers, totals, trends
 from tallyhouse.sources.readers import Tables, tables, typed
-from tallyhouse.sources.store import source_tag, work_root, write_table
+from tallyhouse.sources.store import latest, new_version, publish, source_tag, work_root, write_table
 
 # Parents before children, so every link is checked against a stored parent.
 SCREEN_ORDER = (
@@ -63,40 +65,47 @@ def screen(name: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFra
     reason = F.when(_any(F.col(c).isNull() for c in REQUIRED.get(name, ())), F.lit("null_required"))
     key = KEYS.get(name)
     if key:
-        clashes = (d.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                   .select(*[F.col(k).alias(f"_k_{k}") for k in key], F.lit(True).alias("_clash")))
-        cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_k_{k}") for k in key])
-        d = d.join(clashes, cond, "left")
-        reason = reason.when(F.col("_clash").isNotNull(), F.lit("duplicate_key"))
+        # Copies are gone by now, so a key has one row unless it clashes.
+        d = d.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+        reason = reason.when((F.col("_n") > 1) & ~_any(F.col(k).isNull() for k in key), F.lit("duplicate_key"))
     for link in CHILD_LINKS.get(name, ()):
         _, ccol, parent, pcol = LINKS[link]
         flag = f"_has_{link}"
-        present = parents[parent].select(F.col(pcol).alias(f"_p_{link}")).distinct() \
-            .withColumn(flag, F.lit(True))
+        # Stored parents have unique keys; without a further distinct Spark can split a hot key's join.
+        present = parents[parent].select(F.col(pcol).alias(f"_p_{link}"), F.lit(True).alias(flag))
         d = d.join(present, F.col(ccol) == F.col(f"_p_{link}"), "left")
         reason = reason.when(F.col(flag).isNull(), F.lit(f"orphan:{link}"))
     return d.select(*columns, reason.alias("reason"))
 
 
+def _kept(spark: SparkSession, version: str, name: str, kept: bool = True) -> DataFrame:
+    """The rows of a stored table that were kept, or those set aside with ``table_name`` and ``reason``."""
+    rows = spark.read.schema(_stored_schema(name)).parquet(f"{version}/{name}.parquet") \
+        .where(F.col("kept") == kept).drop("kept")
+    return rows.drop("reason") if kept else rows.withColumn("table_name", F.lit(name))
+
+
+def _stored_schema(name: str) -> T.StructType:
+    return T.StructType([*SCHEMAS[name].fields]).add("reason", "string").add("kept", "boolean")
+
+
 def ingest_marketplace(spark: SparkSession, source, root: str | None = None) -> DataFrame:
     """Read, clean, check and store the nine tables; one row of counts per table.
 
-    ``root`` receives ``clean/<table>.parquet`` and ``quarantine/<table>.parquet``
-    (the quarantined rows with ``table_name`` and ``reason``).  A missing or
-    mistyped input table raises before anything is written.
+    ``clean_tables`` and ``quarantined_rows`` read what is stored under
+    ``root``.  A missing or mistyped input table raises before anything is
+    written.
     """
     t = tables(spark, source)
-    root = root or work_root(spark, "store", source_tag(source))
+    version = new_version(f"{root or work_root(spark, 'store', source_tag(source))}/tables")
     raw = {name: t.raw(name) for name in TABLE_NAMES}  # validates every schema first
-    clean_root, quarantine_root = f"{root}/clean", f"{root}/quarantine"
     stored: dict[str, DataFrame] = {}
     for name in SCREEN_ORDER:
-        screened = screen(name, typed(name, raw[name]), stored).persist(StorageLevel.MEMORY_AND_DISK)
-        write_table(screened.where(F.col("reason").isNull()).drop("reason"), clean_root, name)
-        write_table(screened.where(F.col("reason").isNotNull())
-                    .withColumn("table_name", F.lit(name)), quarantine_root, name)
-        screened.unpersist()
-        stored[name] = spark.read.parquet(f"{clean_root}/{name}.parquet")
+        # One pass writes both parts, so nothing is computed twice or kept in memory.
+        (screen(name, typed(name, raw[name]), stored).withColumn("kept", F.col("reason").isNull())
+         .write.partitionBy("kept").parquet(f"{version}/{name}.parquet"))
+        stored[name] = _kept(spark, version, name)
+    publish(spark, version)
 
     def tally(df: DataFrame, name: str, measure: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n")).select(
@@ -105,8 +114,7 @@ def ingest_marketplace(spark: SparkSession, source, root: str | None = None) ->
     tallies = []
     for name in TABLE_NAMES:
         tallies += [tally(raw[name], name, "rows_read"), tally(stored[name], name, "rows_stored"),
-                    tally(spark.read.parquet(f"{quarantine_root}/{name}.parquet"), name,
-                          "rows_quarantined")]
+                    tally(_kept(spark, version, name, False), name, "rows_quarantined")]
     # 27 one-row counts folded into one row per table.
     return (reduce(DataFrame.unionByName, tallies).groupBy("table_name")
             .agg(*[F.sum(F.when(F.col("measure") == m, F.col("n"))).cast("long").alias(m)
@@ -145,8 +153,14 @@ INGEST_MARKETPLACE_SQL = _ingest_sql()
 
 
 def clean_tables(spark: SparkSession, root: str) -> Tables:
-    """The clean tables stored by ``ingest_marketplace`` under ``root``."""
-    return Tables.at(spark, f"{root}/clean", unique_keys=True)
+    """The clean tables stored by the last complete ``ingest_marketplace`` under ``root``."""
+    version = latest(spark, f"{root}/tables")
+    return Tables(spark, None, "frames", {name: _kept(spark, version, name) for name in TABLE_NAMES}, True)
+
+
+def quarantined_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of a table that the last complete ``ingest_marketplace`` set aside, with table and reason."""
+    return _kept(spark, latest(spark, f"{root}/tables"), name, False)
 
 
 # The eighteen business reports, with their default parameters.
@@ -176,17 +190,22 @@ def run_all_reports(spark: SparkSession, source, root: str | None = None,
                     ingest: bool = True) -> DataFrame:
     """Set up the clean store from ``source``, run the eighteen reports over it and save each.
 
-    Results go to ``<root>/reports/<report>.parquet``, replacing earlier runs.
+    ``saved_report`` reads the results of the last complete run.
     Returns one row per report with the number of rows its saved result holds.
     With ``ingest=False`` the clean store already under ``root`` is used as is.
     """
     root = root or work_root(spark, "store", source_tag(source))
     if ingest:
         ingest_marketplace(spark, source, root)
-    clean = clean_tables(spark, root)
-    counts = []
+    clean, version, counts = clean_tables(spark, root), new_version(f"{root}/reports"), []
     for name, report in BUSINESS_REPORTS.items():
-        path = write_table(report(spark, clean), f"{root}/reports", name)
+        path = write_table(report(spark, clean), version, name)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("report_name"), "rows"))
+    publish(spark, version)
     return reduce(DataFrame.unionByName, counts)
+
+
+def saved_report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A report's result as saved by the last complete ``run_all_reports`` under ``root``."""
+    return spark.read.parquet(f"{latest(spark, f'{root}/reports')}/{name}.parquet")

@@ -17,7 +17,7 @@ def review_score_distribution(spark: SparkSession, source) -> DataFrame:
     t = tables(spark, source)
     # Five scores at most: the whole-frame window is over five rows.
     everything = Window.partitionBy()
-    return (dedup_latest_review(t.order_reviews).groupBy("review_score")
+    return (dedup_latest_review(t.order_reviews, "review_score").groupBy("review_score")
             .agg(F.count(F.lit(1)).alias("reviews"))
             .withColumn("pct_of_reviews", percent("reviews", F.sum("reviews").over(everything)))
             .orderBy("review_score"))
@@ -39,8 +39,11 @@ def review_engagement_by_score(spark: SparkSession, source) -> DataFrame:
     pays most.
     """
     t = tables(spark, source)
-    r = dedup_latest_review(t.order_reviews)
-    commented = F.length(F.trim("review_comment_message")) > 0
+    commented = F.col("commented")
+    # Only whether there is a comment is carried, not its text.
+    r = dedup_latest_review(
+        t.order_reviews.withColumn("commented", F.length(F.trim("review_comment_message")) > 0),
+        "review_score", "review_creation_date", "review_answer_timestamp", "commented")
     timed = F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()
     secs = F.expr("timestampdiff(SECOND, review_creation_date, review_answer_timestamp)")
     return (r.groupBy("review_score")

@@ -128,7 +128,7 @@ SELECT review_id, order_id, review_score, review_comment_title, review_comment_m
 def delivery_speed_vs_latest_review(spark: SparkSession, source, min_orders: int = 50) -> DataFrame:
     """As ``delivery_speed_vs_review``, using only each order's latest review."""
     t = tables(spark, source)
-    return _speed_buckets(_review_pairs(t, dedup_latest_review(t.order_reviews)), min_orders)
+    return _speed_buckets(_review_pairs(t, dedup_latest_review(t.order_reviews, "review_score")), min_orders)
 
 
 def delivery_review_gap(spark: SparkSession, source, min_orders: int = 50) -> DataFrame:
@@ -321,7 +321,7 @@ def seller_monthly_review_score(spark: SparkSession, source, min_orders: int = 5
     month rows, a few dozen at most.
     """
     t = tables(spark, source)
-    reviews = (dedup_latest_review(t.order_reviews).select("order_id", "review_score")
+    reviews = (dedup_latest_review(t.order_reviews, "review_score").select("order_id", "review_score")
                .where(F.col("review_score").isNotNull()))
     pairs = (lines(t, "order_purchase_timestamp", line_columns=("seller_id",))
              .select("seller_id", "order_id", "order_purchase_timestamp").distinct())
@@ -386,3 +386,40 @@ SELECT seller_state, count(*) AS orders,
        {rdiv('sum(lag_s)', '3600 * count(*)', 2, 'DECIMAL(12,2)')} AS avg_dispatch_hours,
        {rdiv('max(lag_s)', '3600', 2, 'DECIMAL(12,2)')} AS max_dispatch_hours
 FROM d GROUP BY 1 ORDER BY 1"""
+
+
+def november_seller_load(spark: SparkSession, source) -> DataFrame:
+    """Per seller and year, November's orders against the seller's usual month, and the busiest day."""
+    t = tables(spark, source)
+    day = F.to_date("order_purchase_timestamp")
+    days = (lines(t, "order_purchase_timestamp", line_columns=("seller_id",))
+            .groupBy("seller_id", "order_id", day.alias("day")).agg(F.count(F.lit(1)))
+            .groupBy("seller_id", "day").agg(F.count(F.lit(1)).alias("n")))
+    november, year = F.month("day") == 11, F.year("day").alias("order_year")
+    per_seller = (days.groupBy("seller_id", year)
+                  .agg(F.sum(F.when(november, F.col("n"))).alias("november_orders"),
+                       F.max(F.when(november, F.col("n"))).alias("peak_day_orders"),
+                       F.coalesce(F.sum(F.when(~november, F.col("n"))), F.lit(0)).alias("others"))
+                  .where("november_orders > 0"))
+    # Months in which the marketplace sold at all: one row per year.
+    months = (days.where(~november).select(year, F.month("day").alias("month")).distinct()
+              .groupBy("order_year").agg(F.count(F.lit(1)).alias("months")))
+    return (per_seller.join(months, "order_year", "left")
+            .select("seller_id", "order_year", "november_orders", "peak_day_orders",
+                    ratio("others", "months", 2).alias("usual_monthly_orders"),
+                    ratio(F.col("november_orders") * F.col("months"), "others", 2).alias("load_ratio"))
+            .orderBy("seller_id", "order_year"))
+
+
+def seller_repeat_buyer_share(spark: SparkSession, source) -> DataFrame:
+    """Per seller, the share of its buyers who ordered from it more than once."""
+    t = tables(spark, source)
+    orders = (lines(t, "customer_id", line_columns=("seller_id",))
+              .groupBy("seller_id", "order_id", "customer_id").agg(F.count(F.lit(1))))
+    accounts = t.dedup(t.shoppers.select("customer_id", "customer_unique_id"))
+    return (orders.join(accounts, "customer_id")
+            .groupBy("seller_id", "customer_unique_id").agg(F.count(F.lit(1)).alias("orders"))
+            .groupBy("seller_id").agg(F.count(F.lit(1)).alias("buyers"),
+                                      F.count_if(F.col("orders") > 1).alias("repeat_buyers"))
+            .withColumn("repeat_share_pct", percent("repeat_buyers", "buyers"))
+            .orderBy("seller_id"))

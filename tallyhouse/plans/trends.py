@@ -261,3 +261,14 @@ SELECT season, orders, {rdiv('sd', 'orders', 1, 'DECIMAL(10,1)')} AS avg_deliver
        CAST(max_delivery_days AS INTEGER) AS max_delivery_days, judged_orders, late_orders,
        {rdiv('100 * late_orders', 'judged_orders', 2, 'DECIMAL(10,2)')} AS late_pct
 FROM s ORDER BY season"""
+
+
+def weekday_purchase_mix(spark: SparkSession, source) -> DataFrame:
+    """Delivered orders and revenue per purchase weekday and six-hour band."""
+    t = tables(spark, source)
+    first_hour = F.floor(F.hour(PURCHASE) / 6) * 6
+    keys = [(F.weekday(PURCHASE) + 1).alias("weekday_num"), F.date_format(PURCHASE, "EEEE").alias("weekday"),
+            F.format_string("%02d-%02d", first_hour, first_hour + 5).alias("hour_band")]
+    return (rollup_by_order(lines(t, PURCHASE), keys, revenue="value")
+            .select("weekday_num", "weekday", "hour_band", "orders", money("revenue").alias("revenue_brl"))
+            .orderBy("weekday_num", "hour_band"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,6 +125,25 @@ def _time_ok(v: F.Column) -> F.Column:
     return (v == F.lit(ZERO_DATE)) | parse_text_time(v).isNotNull()
 
 
+def _failure_counts(name: str, raw: DataFrame, fmt: str) -> dict[str, F.Column]:
+    """Per column, the count of received values that fail their declared type."""
+    checks = {}
+    for f in (RAW_SCHEMAS[name] if fmt == "csv" else raw.schema).fields:
+        v, text = F.col(f.name), isinstance(f.dataType, T.StringType)
+        if f.name in TEXT_TIME_COLUMNS and (fmt == "csv" or text):
+            checks[f.name] = _failed(v, _time_ok(v))
+        elif fmt == "csv" and not text:
+            checks[f.name] = _failed(v, v.try_cast(f.dataType).isNotNull())
+        else:
+            checks[f.name] = F.count_if(F.lit(False))
+    return checks
+
+
+def _as_received(spark: SparkSession, root: str, name: str, fmt: str) -> DataFrame:
+    raw = read_raw(spark, root, name, fmt)
+    return _csv_text(spark, table_path(root, name, fmt), name) if fmt == "csv" else raw
+
+
 def type_failures(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Count, per column, received values that fail their declared type.
 
@@ -132,24 +151,8 @@ def type_failures(spark: SparkSession, root: str, name: str, fmt: str = "parquet
     failures; any other text that does not parse counts.  For CSV every other
     non-empty field that does not cast counts as well.
     """
-    none = F.lit(0).cast("long")
-    checks = {}
-    if fmt == "csv":
-        raw = _csv_text(spark, table_path(root, name, fmt), name)
-        for f in RAW_SCHEMAS[name].fields:
-            v = F.col(f.name)
-            if f.name in TEXT_TIME_COLUMNS:
-                checks[f.name] = _failed(v, _time_ok(v))
-            elif isinstance(f.dataType, T.StringType):
-                checks[f.name] = none
-            else:
-                checks[f.name] = _failed(v, v.try_cast(f.dataType).isNotNull())
-    else:
-        raw = read_raw(spark, root, name, fmt)
-        for f in raw.schema.fields:
-            v = F.col(f.name)
-            text_time = f.name in TEXT_TIME_COLUMNS and isinstance(f.dataType, T.StringType)
-            checks[f.name] = _failed(v, _time_ok(v)) if text_time else none
+    raw = _as_received(spark, root, name, fmt)
+    checks = _failure_counts(name, raw, fmt)
     agg = raw.agg(*[c.alias(n) for n, c in checks.items()])
     stack = ", ".join(f"'{n}', `{n}`" for n in checks)
     return agg.selectExpr(f"'{name}' AS table_name",
@@ -167,9 +170,20 @@ def typed(name: str, df: DataFrame) -> DataFrame:
     return df.select(out)
 
 
-def load_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One table as received, typed: one row per input row, repeats and NULLs kept."""
-    return typed(name, read_raw(spark, root, name, fmt))
+def load_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
+               failures: Observation | None = None) -> DataFrame:
+    """One table as received, typed: one row per input row, repeats and NULLs kept.
+
+    Values that fail their type are counted by column in the pass that reads
+    them.  After the first action ``failures.get`` holds the counts; query
+    listeners see them under the name "<table> type failures".
+    """
+    raw = _as_received(spark, root, name, fmt)
+    counted = raw.observe(failures or Observation(f"{name} type failures"),
+                          *[c.alias(n) for n, c in _failure_counts(name, raw, fmt).items()])
+    if fmt == "csv":
+        counted = counted.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields])
+    return typed(name, counted)
 
 
 @dataclass

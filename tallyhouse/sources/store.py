@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,23 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def new_version(root: str) -> str:
+    """The path of a folder for a new version of what is kept under ``root``; later ones sort later."""
+    return f"{root.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Make a completely written version the latest one.  Earlier versions stay readable."""
+    root, _, name = version.rpartition("/")
+    spark.createDataFrame([(name,)], "version string").coalesce(1).write.mode("append").parquet(f"{root}/published")
+
+
+def latest(spark: SparkSession, root: str) -> str:
+    """The path of the latest published version under ``root``; an unfinished one doesn't count."""
+    versions = spark.read.schema("version string").parquet(f"{root.rstrip('/')}/published")
+    return f"{root.rstrip('/')}/{versions.agg(F.max('version')).first()[0]}"
+
+
 def store_tables(spark: SparkSession, source, root: str | None = None,
                  names=TABLE_NAMES) -> DataFrame:
     """Write each loaded (typed) table under ``root`` by name, reopen it, register it as a view.

@@ -40,14 +40,32 @@ def test_ingest_quarantines_and_reruns_the_same(spark, scratch):
     assert first["order_lines"] == (8, 6, 1)
     assert first["shoppers"] == (5, 4, 0)
     assert first["order_payments"] == (6, 5, 0)
-    quarantined = spark.read.parquet(f"{root}/quarantine/order_lines.parquet").collect()
+    quarantined = jobs.quarantined_rows(spark, root, "order_lines").collect()
     assert [(r.order_id, r.reason, r.table_name) for r in quarantined] == [
         ("o9", "orphan:items_order", "order_lines")]
-    stored = spark.read.parquet(f"{root}/clean/shop_orders.parquet")
+    stored = jobs.clean_tables(spark, root).shop_orders
+    before = stored.collect()
     assert dict(stored.dtypes)["order_delivered_customer_date"] == "timestamp_ntz"
     again = {r.table_name: (r.rows_read, r.rows_stored, r.rows_quarantined)
              for r in jobs.ingest_marketplace(spark, t, root).collect()}
     assert again == first
+    assert stored.collect() == before  # the earlier version stays readable
+
+
+def test_stopped_ingest_leaves_the_store(spark, scratch, monkeypatch):
+    root = f"{scratch}/store"
+    jobs.ingest_marketplace(spark, tables_of(spark), root)
+    version = jobs.latest(spark, f"{root}/tables")
+
+    def screen(name, rows, parents):
+        if name == "order_lines":
+            raise RuntimeError("stopped")
+        return rows.withColumn("reason", F.lit(None).cast("string"))
+
+    monkeypatch.setattr(jobs, "screen", screen)
+    with pytest.raises(RuntimeError):
+        jobs.ingest_marketplace(spark, tables_of(spark), root)
+    assert jobs.latest(spark, f"{root}/tables") == version
 
 
 def test_reports_on_clean_store_match_raw(spark, scratch):
@@ -57,7 +75,7 @@ def test_reports_on_clean_store_match_raw(spark, scratch):
     assert set(counts) == set(jobs.BUSINESS_REPORTS)
     clean = jobs.clean_tables(spark, root)
     for name, report in jobs.BUSINESS_REPORTS.items():
-        saved = compare.rows_of_spark(spark.read.parquet(f"{root}/reports/{name}.parquet"))
+        saved = compare.rows_of_spark(jobs.saved_report(spark, root, name))
         assert counts[name] == len(saved)
         assert compare.diff(saved, compare.rows_of_spark(report(spark, clean))) is None
         # The example's only defect is a stray line, which no report counts.

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import parse_text_time
@@ -16,7 +17,7 @@ from tallyhouse.sources import (
     store_tables,
     type_failures,
 )
-from tallyhouse.sources.readers import Tables, read_raw
+from tallyhouse.sources.readers import Tables, load_table, read_raw
 from tests import compare
 from tests.example import tables_of
 
@@ -124,3 +125,16 @@ def test_shuffle_partitions_follow_the_input_size(spark, data_dir):
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(n)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_loader_counts_failed_values_as_it_reads(spark, scratch):
+    # Made-up orders; a line break after a time makes it malformed.
+    times = ["2019-11-30 21:04:27\n", "2019-11-30 21:04:27\r\n", "2019-11-30 21:04:27", "", None]
+    frame = spark.createDataFrame(
+        [(str(i), "c", "delivered", dt.datetime(2019, 1, 1), t, None, None, None) for i, t in enumerate(times)],
+        RAW_SCHEMAS["shop_orders"])
+    frame.write.parquet(f"{scratch}/shop_orders.parquet")
+    failures = Observation("failures")
+    rows = load_table(spark, scratch, "shop_orders", failures=failures).collect()
+    assert sum(r.order_approved_at is not None for r in rows) == 1
+    assert failures.get["order_approved_at"] == 2 and failures.get["order_id"] == 0

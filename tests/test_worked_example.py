@@ -6,7 +6,9 @@ import pytest
 
 from tallyhouse.plans import categories, customers, geography, payments, quality, reviews
 from tallyhouse.plans import sellers, totals, trends
-from tests.example import tables_of
+from tallyhouse.model import RAW_SCHEMAS
+from tallyhouse.sources.readers import Tables
+from tests.example import tables_of, ts
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +104,33 @@ def test_latest_review(spark, t):
 def test_zip_centroids(spark, t):
     assert rows(quality.zip_centroids(spark, t).orderBy("zip_code_prefix")) == [
         (1037, D("-23.600000"), D("-46.700000"), 3), (20000, D("-22.900000"), D("-43.200000"), 1)]
+
+
+def test_reordering(spark, t):
+    # o1 was followed by o2 after 38 days; o3 and o5 are too recent to judge.
+    assert rows(customers.time_to_next_order(spark, t)) == [
+        (30, 2, 0, 2, D("0.00"), None), (60, 2, 1, 1, D("50.00"), D("38.00")),
+        (90, 2, 1, 1, D("50.00"), D("38.00"))]
+    assert rows(customers.buyer_cohort_retention(spark, t)) == [
+        ("2017-01", 0, 1, 1), ("2017-01", 2, 1, 1), ("2018-01", 0, 1, 1), ("2018-02", 0, 1, 1)]
+    assert rows(sellers.seller_repeat_buyer_share(spark, t)) == [
+        ("s1", 1, 1, D("100.00")), ("s2", 2, 0, D("0.00"))]
+
+
+def test_purchase_weekdays(spark, t):
+    assert rows(trends.weekday_purchase_mix(spark, t)) == [
+        (2, "Tuesday", "18-23", 1, D("220.00")), (5, "Friday", "06-11", 1, D("100.01")),
+        (5, "Friday", "12-17", 1, D("80.00"))]
+
+
+def test_november_load(spark):
+    # Made-up orders: order, seller, purchase date.
+    sold = [("a", "s1", "2019-11-01"), ("b", "s1", "2019-11-20"), ("c", "s1", "2019-11-20"), ("d", "s1", "2019-01-05"),
+            ("e", "s2", "2019-02-05"), ("f", "s2", "2019-11-05"), ("g", "s3", "2019-11-05"), ("h", "s3", "2020-11-05")]
+    orders = [(o, "c", "delivered", ts(f"{day} 10:00:00"), None, None, None, None) for o, _, day in sold]
+    lines = [(o, n, "p", s, ts("2019-01-01 00:00:00"), D("1.00"), D("0.00")) for o, s, _ in sold for n in (1, 2)]
+    t = Tables.of(spark, shop_orders=spark.createDataFrame(orders, RAW_SCHEMAS["shop_orders"]),
+                  order_lines=spark.createDataFrame(lines, RAW_SCHEMAS["order_lines"]))
+    assert rows(sellers.november_seller_load(spark, t)) == [
+        ("s1", 2019, 3, 2, D("0.50"), D("6.00")), ("s2", 2019, 1, 1, D("0.50"), D("2.00")),
+        ("s3", 2019, 1, 1, D("0.00"), None), ("s3", 2020, 1, 1, None, None)]
