@@ -24,7 +24,11 @@ from tallyhouse.functions.exact import line_value
 from tallyhouse.functions.times import year_month
 from tallyhouse.model import RAW_SCHEMAS
 from tallyhouse.sources.readers import table_path, typed
-from tallyhouse.sources.store import source_tag, work_root
+from tallyhouse.session import DEFAULTS
+from tallyhouse.sources.store import latest, new_version, publish, source_tag, work_root
+
+#: Keeps the state off the JVM heap, whatever session a job is given.
+STATE_STORE = {key: value for key, value in DEFAULTS.items() if "stateStore" in key}
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -57,7 +61,18 @@ def _root(spark: SparkSession, job: str, source, root: str | None) -> str:
     return work_root(spark, "streams", job, source_tag(source))
 
 
-def _run(query: StreamingQuery, continuous: bool) -> StreamingQuery | None:
+def _run(spark: SparkSession, writer, continuous: bool) -> StreamingQuery | None:
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    try:
+        for key, value in STATE_STORE.items():
+            spark.conf.set(key, value)
+        query = writer.start()  # takes a copy of the settings
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     if continuous:
         return query
     query.awaitTermination()
@@ -83,7 +98,7 @@ def stream_ingest_orders(spark: SparkSession, source, root: str | None = None, *
     writer = (orders.dropDuplicates(["order_id"]).writeStream.format("parquet")
               .option("path", out).option("checkpointLocation", f"{root}/checkpoint")
               .outputMode("append"))
-    running = _run(_trigger(writer, continuous, interval).start(), continuous)
+    running = _run(spark, _trigger(writer, continuous, interval), continuous)
     return running if continuous else spark.read.parquet(out)
 
 
@@ -91,6 +106,12 @@ def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _publish_batch(batch: DataFrame, root: str) -> None:
+    version = new_version(root)
+    batch.coalesce(1).write.parquet(version)
+    publish(batch.sparkSession, version)
+
+
 def stream_order_status_counts(spark: SparkSession, source, root: str | None = None, *,
                                max_files_per_trigger: int | None = None,
                                continuous: bool = False, interval: str = "1 minute"):
@@ -98,7 +119,7 @@ def stream_order_status_counts(spark: SparkSession, source, root: str | None = N
 
     The count is a streaming aggregation over orders deduplicated on
     (status, order id); each batch emits the whole, small result (one row per
-    status), which replaces the stored table.
+    status), as a new version of the stored table.  Readers find the last complete one.
     """
     root = _root(spark, "order_status_counts", source, root)
     out = f"{root}/result"
@@ -107,10 +128,10 @@ def stream_order_status_counts(spark: SparkSession, source, root: str | None = N
               .dropDuplicates(["order_status", "order_id"])
               .groupBy("order_status").agg(F.count(F.lit(1)).alias("total_orders")))
     writer = (counts.writeStream.outputMode("complete")
-              .foreachBatch(lambda batch, _: _overwrite(batch, out))
+              .foreachBatch(lambda batch, _: _publish_batch(batch, out))
               .option("checkpointLocation", f"{root}/checkpoint"))
-    running = _run(_trigger(writer, continuous, interval).start(), continuous)
-    return running if continuous else spark.read.parquet(out)
+    running = _run(spark, _trigger(writer, continuous, interval), continuous)
+    return running if continuous else spark.read.parquet(latest(spark, out))
 
 
 def _monthly_deltas(spark: SparkSession, source, max_files_per_trigger: int | None) -> DataFrame:
@@ -196,7 +217,7 @@ def stream_monthly_revenue(spark: SparkSession, source, root: str | None = None,
     writer = (deltas.writeStream.outputMode("append")
               .foreachBatch(_merge_monthly(spark, f"{root}/totals"))
               .option("checkpointLocation", f"{root}/checkpoint"))
-    running = _run(_trigger(writer, continuous, interval).start(), continuous)
+    running = _run(spark, _trigger(writer, continuous, interval), continuous)
     return running if continuous else monthly_totals(spark, root)
 
 
