@@ -130,7 +130,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
              .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.col("item").cast("string"))).alias("items")))
     none = F.array().cast("array<string>")
     return (index.where(F.col("word") == END).select("doc_id", F.col("position").cast("long").alias("n_words"))
-            .join(hit.join(items, "doc_id"), "doc_id", "left")
+            .join(hit.join(items, "doc_id", "left"), "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", none).alias("items")))
 

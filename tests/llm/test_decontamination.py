@@ -59,6 +59,11 @@ def test_no_documents_or_no_items(spark):
     assert _got(clean) == {0: (2, 0, []), 1: (0, 0, [])}
 
 
+def test_items_without_an_id_count_as_hits(spark):
+    found = decontamination.contamination(documents(spark, ["one two three", "four"]), _items(spark, [(None, "two three")]))
+    assert _got(found) == {0: (3, 2, []), 1: (1, 0, [])}
+
+
 def test_proximity_matches_need_all_words_near(spark):
     docs = documents(spark, ["one two three", "three x two one", "one two " + "x " * 9 + "three"])
     windows = decontamination._with_rarest_words(
