@@ -146,7 +146,8 @@ def _similar(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
         has[owners[a:b], places[a:b] - at] = 1
         shared += has[:len(left)] @ has[len(left):].T
     together = sizes[:len(left), None] + sizes[None, len(left):]
-    return shared * (1 + SIMILAR) >= SIMILAR * together - 1e-6
+    # In whole numbers, as pairs at the very threshold count: shared / (together - shared) >= 4 / 5.
+    return 9 * shared.astype("i8") >= 4 * together
 
 
 def _links_in_groups(sets: DataFrame) -> DataFrame:

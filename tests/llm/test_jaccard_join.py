@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from tallyhouse.llm import jaccard_join
 from tallyhouse.llm.components import connected_groups
 from tests.llm.rows import ODD_TEXTS, documents
@@ -66,6 +68,12 @@ def test_links_equal_brute_force(spark, monkeypatch):
         assert got == _expected(texts)
 
 
+def test_pairs_at_the_threshold_are_similar():
+    for k in range(1, 400):
+        sets = [np.arange(5 * k, dtype="u8"), np.arange(4 * k, dtype="u8"), np.arange(4 * k - 1, dtype="u8")]
+        assert jaccard_join._similar(sets[:1], sets[1:]).tolist() == [[True, False]]
+
+
 def test_no_documents(spark):
     assert jaccard_join.near_copies(documents(spark, [])).count() == 0
     assert jaccard_join.near_copies(documents(spark, [None, ""])).count() == 2
