@@ -54,3 +54,21 @@ def money(c: str | Column, precision: int = 20) -> Column:
 def line_value() -> Column:
     """Value of an order line: item price plus freight, exact to the cent."""
     return (F.col("price") + F.col("freight_value")).cast(dec(12, 2))
+
+
+def pearson(x: str | Column, y: str | Column) -> Column:
+    """Aggregate: the Pearson correlation of two columns of whole numbers.
+
+    The sums are exact, so a side that doesn't vary is told apart from one that
+    hardly does.  Rows with a NULL in either column don't count.  NULL when fewer
+    than two rows are left or a side doesn't vary.
+    """
+    both = _col(x).isNotNull() & _col(y).isNotNull()
+    a, b = (F.when(both, _col(c)).cast(dec(18, 0)) for c in (x, y))
+    n = F.count(a)
+
+    def spread(first: Column, second: Column) -> Column:
+        together = F.coalesce(F.sum((first * second).cast(dec(28, 0))), F.lit(0)).cast(dec(38, 0)) * n
+        return (together - F.sum(first).cast(dec(19, 0)) * F.sum(second).cast(dec(19, 0))).cast("double")
+
+    return F.try_divide(spread(a, b), F.sqrt(spread(a, a)) * F.sqrt(spread(b, b)))

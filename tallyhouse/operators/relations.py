@@ -68,15 +68,18 @@ def lines(t: Tables, *order_columns: str, line_columns=VALUE_COLUMNS) -> DataFra
     return joined
 
 
+def category_names_of_products(t: Tables) -> DataFrame:
+    """Every product with its ``category`` (English name or 'unknown')."""
+    names = t.dedup(t.category_names.select("product_category_name", "product_category_name_english"))
+    return (t.products.select("product_id", "product_category_name").join(names, "product_category_name", "left")
+            .withColumn("category", F.coalesce("product_category_name_english", F.lit(UNKNOWN_CATEGORY))))
+
+
 def category_lines(t: Tables, *order_columns: str, line_columns=VALUE_COLUMNS) -> DataFrame:
     """Lines whose product is known, with ``category`` (English name or 'unknown')."""
     line_columns = ("product_id", *[c for c in line_columns if c != "product_id"])
-    products = t.products.select("product_id", "product_category_name")
-    names = t.dedup(t.category_names.select("product_category_name", "product_category_name_english"))
     # Names are attached to the products, which are far fewer than the lines.
-    named = (products.join(names, "product_category_name", "left")
-             .withColumn("category", F.coalesce("product_category_name_english", F.lit(UNKNOWN_CATEGORY))))
-    return lines(t, *order_columns, line_columns=line_columns).join(named, "product_id")
+    return lines(t, *order_columns, line_columns=line_columns).join(category_names_of_products(t), "product_id")
 
 
 def state_lines(t: Tables, *order_columns: str, shopper_columns=("customer_state",),

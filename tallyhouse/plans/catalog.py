@@ -12,7 +12,10 @@ from __future__ import annotations
 from tallyhouse.plans import (
     categories,
     customers,
+    fulfilment,
     geography,
+    growth,
+    mart,
     payments,
     quality,
     reviews,
@@ -21,7 +24,8 @@ from tallyhouse.plans import (
     trends,
 )
 
-MODULES = (quality, totals, trends, categories, geography, customers, payments, sellers, reviews)
+MODULES = (quality, totals, trends, categories, geography, customers, payments, sellers, reviews,
+           growth, fulfilment, mart)
 
 
 def _is_report(module, name: str, value) -> bool:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import money, percent, ratio
 from tallyhouse.functions.labels import frequency_segment
-from tallyhouse.functions.times import calendar_days, year_month
+from tallyhouse.functions.times import year_month
 from tallyhouse.operators.relations import buyer_orders, lines
 from tallyhouse.plans.oracle import BUYERS_CTE, LINES_CTE, cents, rdiv
 from tallyhouse.sources.readers import tables
+from tallyhouse.sources.store import replace_table, source_tag, work_root
 
 
 def _orders_per_buyer(t) -> DataFrame:
@@ -196,9 +197,29 @@ SELECT year_month, orders, repeat_orders, CAST(revenue AS DECIMAL(20,2)) AS reve
 FROM m ORDER BY year_month"""
 
 
+#: Days after an order at which a buyer who hasn't ordered again gets a win-back coupon.
 WINBACK_DAYS = (30, 60, 90)
 
 
+def _order_days(t) -> DataFrame:
+    """Per buyer and purchase date: orders, the last of them, and the buyer's next purchase date.
+
+    All orders of a date but the last one are followed by another on the same
+    date.  A buyer has at most one row per calendar date, however many orders.
+    """
+    days = (buyer_orders(t, "order_purchase_timestamp")
+            .groupBy("customer_unique_id", F.to_date("order_purchase_timestamp").alias("day"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.max(F.struct("order_purchase_timestamp", "order_id")).alias("last")))
+    following = Window.partitionBy("customer_unique_id").orderBy("day")
+    return days.select("customer_unique_id", "day", "orders", "last.order_id",
+                       F.lead("day").over(following).alias("next_day"))
+
+
+def _latest_purchase(t) -> F.Column:
+    """The latest purchase date of any order."""
+    return t.shop_orders.agg(F.max(F.to_date("order_purchase_timestamp"))).scalar()
+
+
 def time_to_next_order(spark: SparkSession, source) -> DataFrame:
     """Per win-back mark, how many delivered orders were followed by another of the buyer's in time.
 
@@ -206,23 +227,67 @@ def time_to_next_order(spark: SparkSession, source) -> DataFrame:
     count, so recent orders don't look like lost buyers.
     """
     t = tables(spark, source)
-    following = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
-    days = calendar_days("order_purchase_timestamp", F.lead("order_purchase_timestamp").over(following))
-    day = F.to_date("order_purchase_timestamp").alias("day")
-    orders = buyer_orders(t, "order_purchase_timestamp").select(day, days.alias("days"))
-    # One row per purchase date, so the whole-frame window below is over a calendar.
-    dates = (orders.groupBy("day").agg(F.count(F.lit(1)).alias("orders"), F.array(*[
-        F.struct(F.lit(mark).alias("day_mark"), F.count_if(F.col("days") <= mark).alias("reordered"),
-                 F.sum(F.when(F.col("days") <= mark, F.col("days"))).alias("days")) for mark in WINBACK_DAYS])
-        .alias("marks")))
-    latest = t.shop_orders.agg(F.max(F.to_date("order_purchase_timestamp")).alias("day"))
-    marks = (dates.unionByName(latest, allowMissingColumns=True)
-             .withColumn("latest", F.max("day").over(Window.partitionBy()))
-             .select("day", "latest", "orders", F.inline("marks"))
-             .groupBy("day_mark").agg(*[
-                 F.coalesce(F.sum(F.when(F.datediff("latest", "day") >= F.col("day_mark"), F.col(c))), F.lit(0)).alias(c)
-                 for c in ("orders", "reordered", "days")]))
+    age, wait = F.datediff(_latest_purchase(t), F.col("day")), F.datediff("next_day", "day")
+    counts = []
+    for mark in WINBACK_DAYS:
+        old, soon = age >= mark, wait <= mark
+        # All orders of the date but the last were followed after no days.
+        counts.append(F.struct(
+            F.lit(mark).alias("day_mark"),
+            F.sum(F.when(old, F.col("orders"))).alias("orders"),
+            F.sum(F.when(old, F.col("orders") - F.when(soon, 0).otherwise(1))).alias("reordered"),
+            F.sum(F.when(old & soon, wait)).alias("days")))
+    # An aggregate without groups has one row even if there are no orders.
+    marks = (_order_days(t).agg(F.array(*counts).alias("marks")).select(F.inline("marks"))
+             .select("day_mark", "days", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("orders", "reordered")]))
     return (marks.select("day_mark", "orders", "reordered", (F.col("orders") - F.col("reordered")).alias("not_reordered"),
                          percent("reordered", "orders").alias("reordered_pct"),
-                         ratio("days", "reordered", 2, out=(10, 2)).alias("avg_days_to_next"))
+                         ratio(F.coalesce("days", F.lit(0)), "reordered", 2, out=(10, 2)).alias("avg_days_to_next"))
             .orderBy("day_mark"))
+
+
+_NEXT_ORDERS_SQL = f"""{BUYERS_CTE},
+x AS (SELECT *, CAST(order_purchase_timestamp AS DATE) AS day,
+             CAST(lead(order_purchase_timestamp) OVER (
+                 PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id) AS DATE) AS next_day
+      FROM bo),
+t AS (SELECT max(CAST(order_purchase_timestamp AS DATE)) AS today FROM shop_orders),
+k AS (SELECT unnest([30, 60, 90]) AS day_mark)"""
+
+TIME_TO_NEXT_ORDER_SQL = f"""WITH {_NEXT_ORDERS_SQL},
+c AS (SELECT day_mark, count(day) AS orders, count(*) FILTER (WHERE next_day - day <= day_mark) AS reordered,
+             coalesce(sum(next_day - day) FILTER (WHERE next_day - day <= day_mark), 0) AS days
+      FROM k CROSS JOIN t LEFT JOIN x ON today - day >= day_mark GROUP BY 1)
+SELECT day_mark, orders, reordered, orders - reordered AS not_reordered,
+       {rdiv('100 * reordered', 'orders', 2, 'DECIMAL(10,2)')} AS reordered_pct,
+       {rdiv('days', 'reordered', 2, 'DECIMAL(10,2)')} AS avg_days_to_next
+FROM c ORDER BY 1"""
+
+
+def due_coupons(t) -> DataFrame:
+    """Win-back coupons that fell due by the latest purchase date: buyer, order, mark, due date, next purchase date.
+
+    A coupon is due so many days after an order's date, unless the buyer's next
+    order came by then.  Only a date's last order can have one.
+    """
+    mark = F.col("day_mark")
+    return (_order_days(t).withColumn("day_mark", F.explode(F.array(*map(F.lit, WINBACK_DAYS))))
+            .withColumn("due_date", F.date_add("day", mark))
+            .where((F.col("next_day").isNull() | (F.col("next_day") > F.col("due_date")))
+                   & (F.col("due_date") <= _latest_purchase(t)))
+            .select("customer_unique_id", "order_id", "day_mark", "due_date", F.col("next_day").alias("next_order_date")))
+
+
+def winback_coupon_list(spark: SparkSession, source, root: str | None = None) -> DataFrame:
+    """Store the due win-back coupons for the mailing to read, and return them as stored.
+
+    A rerun replaces the list; a mailing that is under way keeps the one it opened.
+    ``latest_table`` of the store reads the last complete list.
+    """
+    return replace_table(due_coupons(tables(spark, source)), root or work_root(spark, "coupons", source_tag(source)))
+
+
+WINBACK_COUPON_LIST_SQL = f"""WITH {_NEXT_ORDERS_SQL}
+SELECT customer_unique_id, order_id, day_mark, CAST(day + day_mark AS DATE) AS due_date, next_day AS next_order_date
+FROM x CROSS JOIN k CROSS JOIN t
+WHERE (next_day IS NULL OR next_day > day + day_mark) AND day + day_mark <= today"""

@@ -1,13 +1,15 @@
-"""Review reports: score distribution after keeping each order's latest review."""
+"""Review reports: the scores, what moves with them, and the words behind them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.exact import percent, ratio
+from tallyhouse.functions.exact import line_value, pearson, percent, ratio
+from tallyhouse.functions.times import calendar_days
 from tallyhouse.operators.cleaning import dedup_latest_review
-from tallyhouse.plans.oracle import rdiv
+from tallyhouse.operators.relations import dated_orders
+from tallyhouse.plans.oracle import LINES_CTE, rdiv
 from tallyhouse.plans.sellers import _LATEST_REVIEW_SQL
 from tallyhouse.sources.readers import tables
 
@@ -70,3 +72,69 @@ SELECT review_score, reviews, commented_reviews,
        answered_reviews,
        {rdiv('s', '3600 * answered_reviews', 2, 'DECIMAL(12,2)')} AS avg_answer_hours
 FROM g ORDER BY review_score"""
+
+
+def review_terms_by_score(spark: SparkSession, source) -> DataFrame:
+    """Every word of low (1, 2) and high (4, 5) reviews, with how many of them hold it and their share.
+
+    A word is a run of letters and combining marks in title or message, whatever
+    its case.  A review counts once for each of its words.
+    """
+    t = tables(spark, source)
+    text = F.concat_ws("\n", "review_comment_title", "review_comment_message")
+    reviews = (t.dedup(t.order_reviews.select("order_id", "review_id", "review_score", text.alias("text")))
+               .where(F.col("review_score").isin(1, 2, 4, 5)).withColumn("low", F.col("review_score") <= 2))
+    worded = reviews.where(F.col("text").rlike("[\\p{L}\\p{M}]"))
+    # One row of two counts that every word is set against.
+    totals = worded.agg(F.struct(F.count_if("low").alias("low"), F.count_if(~F.col("low")).alias("high"))).scalar()
+    words = F.transform(F.regexp_extract_all("text", F.lit("[\\p{L}\\p{M}]+"), F.lit(0)), F.lower)
+    return (worded.select("low", F.explode(F.array_distinct(words)).alias("word"))
+            .groupBy("word").agg(F.count_if("low").alias("low_reviews"), F.count_if(~F.col("low")).alias("high_reviews"))
+            .withColumn("totals", totals)
+            .select("word", "low_reviews", "high_reviews", percent("low_reviews", "totals.low").alias("low_pct"),
+                    percent("high_reviews", "totals.high").alias("high_pct")))
+
+
+REVIEW_TERMS_BY_SCORE_SQL = f"""WITH r AS (
+  SELECT review_score <= 2 AS low, list_distinct(list_transform(regexp_extract_all(
+             concat_ws(chr(10), review_comment_title, review_comment_message), '[\\p{{L}}\\p{{M}}]+'), lambda w: lower(w))) AS words
+  FROM (SELECT DISTINCT * FROM order_reviews) WHERE review_score <> 3),
+t AS (SELECT count(*) FILTER (WHERE low) AS low, count(*) FILTER (WHERE NOT low) AS high FROM r WHERE len(words) > 0),
+w AS (SELECT word, count(*) FILTER (WHERE low) AS low_reviews, count(*) FILTER (WHERE NOT low) AS high_reviews
+      FROM (SELECT low, unnest(words) AS word FROM r) GROUP BY 1)
+SELECT word, low_reviews, high_reviews, {rdiv('100 * low_reviews', 't.low', 2, 'DECIMAL(10,2)')} AS low_pct,
+       {rdiv('100 * high_reviews', 't.high', 2, 'DECIMAL(10,2)')} AS high_pct
+FROM w CROSS JOIN t"""
+
+
+def review_score_drivers(spark: SparkSession, source) -> DataFrame:
+    """How closely five facts of a delivered order move with its latest review's score, in one pass."""
+    t = tables(spark, source)
+    totals = (t.dedup(t.order_lines.select("order_id", "order_item_id", "price", "freight_value")).groupBy("order_id")
+              .agg((F.sum(line_value()) * 100).cast("decimal(18,0)").alias("order_value"),
+                   (F.sum("freight_value") * 100).cast("decimal(18,0)").alias("freight_value"),
+                   F.count(F.lit(1)).alias("line_count")))
+    orders = (dated_orders(t, "order_estimated_delivery_date").where("order_estimated_delivery_date IS NOT NULL")
+              .withColumns({"delivery_days": F.col("days"),
+                            "days_late": calendar_days("order_estimated_delivery_date", "order_delivered_customer_date")})
+              .join(totals, "order_id").join(dedup_latest_review(t.order_reviews, "review_score"), "order_id"))
+    factors = ("delivery_days", "days_late", "order_value", "freight_value", "line_count")
+    return (orders.agg(F.count(F.lit(1)).alias("orders"), F.array(*[
+        F.struct(F.lit(factor).alias("factor"), pearson(factor, "review_score").alias("correlation"))
+        for factor in factors]).alias("factors"))
+        .select("orders", F.inline("factors")).select("factor", "orders", "correlation"))
+
+
+REVIEW_SCORE_DRIVERS_SQL = f"""WITH {LINES_CTE}, {_LATEST_REVIEW_SQL},
+o2 AS (SELECT order_id, any_value(review_score) AS score,
+              any_value(date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_delivered_customer_date AS DATE)))
+                AS delivery_days,
+              any_value(date_diff('day', CAST(order_estimated_delivery_date AS DATE),
+                                  CAST(order_delivered_customer_date AS DATE))) AS days_late,
+              sum(value) AS order_value, sum(freight_value) AS freight_value, count(*) AS line_count
+       FROM l JOIN r USING (order_id)
+       WHERE order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL GROUP BY 1)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{factor}' AS factor, count(*) AS orders, "
+    f"CASE WHEN min({factor}) < max({factor}) AND min(score) < max(score) THEN corr({factor}, score) END AS correlation FROM o2"
+    for factor in ("delivery_days", "days_late", "order_value", "freight_value", "line_count"))

@@ -423,3 +423,42 @@ def seller_repeat_buyer_share(spark: SparkSession, source) -> DataFrame:
                                       F.count_if(F.col("orders") > 1).alias("repeat_buyers"))
             .withColumn("repeat_share_pct", percent("repeat_buyers", "buyers"))
             .orderBy("seller_id"))
+
+
+def sla_repeat_offenders(spark: SparkSession, source, within_days: int = 14, min_orders: int = 50) -> DataFrame:
+    """Sellers whose mean delivery days were above the standard in two or more months, with the longest run of these.
+
+    Over sellers with dated lines in enough orders.  A month without such lines
+    ends a run.  The windows are over a seller's months, as many as the calendar has.
+    """
+    t = tables(spark, source)
+    month = F.year("order_purchase_timestamp") * 12 + F.month("order_purchase_timestamp") - 1
+    dated = dated_lines(t, line_columns=("seller_id",))
+    own = Window.partitionBy("seller_id")
+    months = (rollup_by_order(dated, ["seller_id", month.alias("month")], days="days")
+              .withColumns({"seller_orders": F.sum("orders").over(own), "months": F.count(F.lit(1)).over(own)})
+              .where((F.col("seller_orders") >= min_orders) & (F.col("days") > F.col("lines") * within_days)))
+    # Consecutive months less their place among the breached ones have one start in common.
+    start = F.col("month") - F.row_number().over(own.orderBy("month"))
+    runs = (months.withColumn("start", start).groupBy("seller_id", "months", "start")
+            .agg(F.count(F.lit(1)).alias("streak"), F.max("month").alias("last")))
+    last = F.max("last")
+    return (runs.groupBy("seller_id", "months")
+            .agg(F.sum("streak").alias("breached_months"), F.max("streak").alias("longest_streak"),
+                 F.format_string("%04d-%02d", F.floor(last / 12), last % 12 + 1).alias("last_breached_month"))
+            .where("breached_months >= 2")
+            .select("seller_id", "months", "breached_months", "longest_streak", "last_breached_month")
+            .orderBy(F.desc("longest_streak"), F.desc("breached_months"), "seller_id"))
+
+
+SLA_REPEAT_OFFENDERS_SQL = f"""WITH {_DATED_SQL},
+s AS (SELECT seller_id FROM dl GROUP BY 1 HAVING count(DISTINCT order_id) >= 50),
+m AS (SELECT seller_id, date_trunc('month', order_purchase_timestamp) AS m, sum(days) > 14 * count(*) AS breached
+      FROM dl JOIN s USING (seller_id) GROUP BY 1, 2),
+b AS (SELECT *, m - to_months(CAST(row_number() OVER (PARTITION BY seller_id ORDER BY m) AS INTEGER)) AS start
+      FROM m WHERE breached),
+r AS (SELECT seller_id, start, count(*) AS n, max(m) AS last FROM b GROUP BY 1, 2),
+c AS (SELECT seller_id, count(*) AS months FROM m GROUP BY 1)
+SELECT seller_id, any_value(months) AS months, CAST(sum(n) AS BIGINT) AS breached_months, max(n) AS longest_streak,
+       strftime(max(last), '%Y-%m') AS last_breached_month
+FROM r JOIN c USING (seller_id) GROUP BY 1 HAVING sum(n) >= 2 ORDER BY longest_streak DESC, breached_months DESC, 1"""

@@ -60,6 +60,28 @@ def latest(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/{versions.agg(F.max('version')).first()[0]}"
 
 
+def replace_table(df: DataFrame, root: str, *partitions: str) -> DataFrame:
+    """Store a table as the latest version under ``root`` and read it back.
+
+    A stopped run leaves the earlier version in place, and a rerun never appends.
+    """
+    version = new_version(root)
+    df.write.partitionBy(*partitions).parquet(version)
+    publish(df.sparkSession, version)
+    return latest_table(df.sparkSession, root)
+
+
+def latest_table(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of a table stored with ``replace_table``."""
+    # Partition values stay the text they were stored as.
+    before = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    try:
+        return spark.read.parquet(latest(spark, root))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", before)
+
+
 def store_tables(spark: SparkSession, source, root: str | None = None,
                  names=TABLE_NAMES) -> DataFrame:
     """Write each loaded (typed) table under ``root`` by name, reopen it, register it as a view.

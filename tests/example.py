@@ -82,3 +82,22 @@ def tables_of(spark) -> Tables:
     }
     return Tables.of(spark, **{name: spark.createDataFrame(rows, RAW_SCHEMAS[name])
                                for name, rows in frames.items()})
+
+
+def order(order_id, customer_id, purchased, received=None, status="delivered", estimated="2030-01-01", carrier=None):
+    """An order row; times may leave out the time of day."""
+    return (order_id, customer_id, status, ts(purchased), None, carrier, received, estimated and ts(estimated))
+
+
+def line(order_id, number=1, product="p1", seller="s1", price="10.00", freight="1.00", limit="2030-01-01"):
+    return (order_id, number, product, seller, ts(limit), D(price), D(freight))
+
+
+def review(review_id, order_id, score, message=None, title=None, answered=None):
+    return (review_id, order_id, score, title, message, None, answered and ts(answered))
+
+
+def small_tables(spark, **rows) -> Tables:
+    """The nine tables with the given rows; tables not named are empty."""
+    return Tables.of(spark, **{name: spark.createDataFrame(rows.get(name, []), schema)
+                               for name, schema in RAW_SCHEMAS.items()})
