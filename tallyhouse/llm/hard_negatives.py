@@ -77,17 +77,17 @@ class _Side:
 
 
 def best_rows(anchors: _Side, rows: _Side, same_label: bool, least: np.ndarray, most: np.ndarray,
-              count: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+              count: int, chunk: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
     """The first ``count`` rows of each anchor within each of its ranges: anchor, row, score, range.
 
     ``least`` and ``most`` have a row for each anchor and a column for each range.
-    Higher scores come first, ties in the order of the rows.
+    Higher scores come first, ties in the order of the rows.  ``chunk`` rows are scored in one go.
     """
     size = len(rows.rows)
     best = np.full((least.shape[1], len(anchors.rows), count), _NONE)
     exact = anchors.values.astype("f8")
-    for at in range(0, size, CHUNK):
-        part = slice(at, at + CHUNK)
+    for at in range(0, size, chunk):
+        part = slice(at, at + chunk)
         # Rows below the last of the best so far are of no use.
         last = np.where(best[:, :, 0] == _NONE, -np.inf, best[:, :, 0] // size).T
         found = at + possible_rows(anchors.levels, [(m[part], d[part]) for m, d in rows.levels],
@@ -154,7 +154,7 @@ def _search(rows: DataFrame, anchors: DataFrame, same_label: bool, count: int) -
         return pa.concat_tables(
             [pa.table([a.rows[anchor], np.full(len(anchor), i, "i4"), b.ids.take(pa.array(row)), score, b.rows[row]],
                       schema=types)
-             for anchor, row, score, i in best_rows(a, b, same_label, least, most, count)])
+             for anchor, row, score, i in best_rows(a, b, same_label, least, most, count, CHUNK)])
 
     keys = ("length", "block", "slice")
     return (dealt(anchors, "block", blocks, "slice", slices).groupBy(*keys)
