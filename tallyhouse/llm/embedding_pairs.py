@@ -1,12 +1,15 @@
 """Near copies among embeddings: all pairs with a cosine of 0.95 or more, found with cover trees.
 
-On the unit sphere a cosine is a distance.  The vectors are dealt to blocks and
-each block gets a tree of nested levels: at every level the centres of a node
+On the unit sphere a cosine is a distance.  Every vector is first turned and cut to
+a few coordinates and the length of the rest.  These short vectors are on a unit
+sphere too, and never further apart than the whole ones, so what is too far apart
+among them can't link.  The vectors are dealt to blocks and the short ones of each
+block get a tree of nested levels: at every level the centres of a node
 are further apart than the level's radius and cover the node's vectors, and the
 radius halves from level to level.  Two trees are walked together: a pair of
 nodes is dropped when the distance of their centres is more than the link
 distance plus both covering radii, so only pairs that could link are opened and
-in the end compared.  Nothing that links can be dropped, so the pairs are exact.
+in the end compared, whole.  Nothing that links can be dropped, so the pairs are exact.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ SIMILAR = 0.95
 #: Vectors in a block; a task compares two blocks at a time.
 BLOCK = 8192
 
+#: Coordinates that are kept of a vector, besides the length of the rest.
+SHORT = 16
+
 #: Radii of the levels, each half the one above.
 RADII = (1.0, 0.5, 0.25)
 
@@ -33,6 +39,16 @@ RADII = (1.0, 0.5, 0.25)
 FEW = 4096
 
 
+def shortened(points: np.ndarray) -> np.ndarray:
+    """Unit vectors of SHORT + 1 coordinates with inner products no less than those of the whole ones."""
+    length = points.shape[1]
+    if length <= SHORT + 1:
+        return points
+    # The same rotation for all blocks; it spreads what a few coordinates may hold over all.
+    turned = points @ np.linalg.qr(np.random.default_rng(3).normal(size=(length, length)))[0]
+    return np.hstack([turned[:, :SHORT], np.linalg.norm(turned[:, SHORT:], axis=1, keepdims=True)])
+
+
 def _apart(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
@@ -91,20 +107,23 @@ class _Nodes:
 
 def linked_pairs(a: np.ndarray, tree_a: np.ndarray, b: np.ndarray, tree_b: np.ndarray) \
         -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Walk two trees together: yields members of a, members of b and which of them link."""
+    """Walk the trees of the short vectors together: yields members of a, members of b and which of them link."""
     reach = _apart(np.float64(SIMILAR)) + 1e-6
+    short_a, short_b = shortened(a), shortened(b)
 
     def walk(in_a: np.ndarray, in_b: np.ndarray, level: int):
         if level == len(RADII) or level and len(in_a) * len(in_b) <= FEW:
             for at in range(0, len(in_a), 1024):
                 rows = in_a[at:at + 1024]
-                linked = a[rows] @ b[in_b].T >= SIMILAR
+                possible = short_a[rows] @ short_b[in_b].T >= SIMILAR - 1e-6
+                rows, columns = rows[possible.any(axis=1)], in_b[possible.any(axis=0)]
+                linked = a[rows] @ b[columns].T >= SIMILAR
                 if linked.any():
-                    yield rows, in_b, linked
+                    yield rows, columns, linked
             return
-        left, right = _Nodes(a, tree_a, in_a, level), _Nodes(b, tree_b, in_b, level)
+        left, right = _Nodes(short_a, tree_a, in_a, level), _Nodes(short_b, tree_b, in_b, level)
         for at in range(0, len(left.centres), 1024):
-            distance = _apart(a[left.centres[at:at + 1024]] @ b[right.centres].T)
+            distance = _apart(short_a[left.centres[at:at + 1024]] @ short_b[right.centres].T)
             open_ = distance <= reach + left.radii[at:at + 1024, None] + right.radii[None, :]
             for i, j in np.argwhere(open_).tolist():
                 yield from walk(left.members[at + i], right.members[j], level + 1)
@@ -165,7 +184,7 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
         points = np.array(table.column("vector").to_pylist(), dtype="f8")
         points /= np.abs(points).max(axis=1, keepdims=True)
         points /= np.linalg.norm(points, axis=1, keepdims=True)
-        tree = cover_tree(points)
+        tree = cover_tree(shortened(points))
         made = [table.column(c).combine_chunks() for c in ("length", "block", "id", "copies")]
         yield pa.RecordBatch.from_arrays(
             [*made, pa.array([p.tobytes() for p in points], pa.binary()),

@@ -42,6 +42,25 @@ def test_links_equal_all_cosines(spark, monkeypatch):
     assert embedding_pairs.near_vectors(frame.limit(0)).count() == 0
 
 
+def test_short_vectors_never_lose_a_link():
+    rng = np.random.default_rng(9)
+    points = rng.normal(size=(300, 64))
+    # Pairs with cosines just above and just below the limit.
+    other = rng.normal(size=(300, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    other -= np.einsum("ij,ij->i", points, other)[:, None] * points
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosines = 0.95 + np.where(np.arange(300) % 2, 1e-9, -1e-9)
+    near = cosines[:, None] * points + np.sqrt(1 - cosines ** 2)[:, None] * other
+    short = [embedding_pairs.shortened(v) for v in (points, near)]
+    assert short[0].shape == (300, 17) and np.allclose(np.linalg.norm(short[0], axis=1), 1)
+    assert (short[0] @ short[1].T >= points @ near.T - 1e-12).all()
+    trees = [embedding_pairs.cover_tree(v) for v in short]
+    found = {(i, j) for rows, columns, linked in embedding_pairs.linked_pairs(points, trees[0], near, trees[1])
+             for i, j in zip(rows[linked.nonzero()[0]].tolist(), columns[linked.nonzero()[1]].tolist())}
+    assert found == {(i, i) for i in range(1, 300, 2)}
+
+
 def test_levels_are_nested_and_cover():
     points = np.random.default_rng(8).normal(size=(400, 5))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
