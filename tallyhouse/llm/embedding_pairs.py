@@ -36,7 +36,7 @@ SHORT = 16
 RADII = (1.0, 0.5, 0.25)
 
 #: Pairs of vectors few enough to be compared without opening their nodes further.
-FEW = 4096
+FEW = 1 << 22
 
 
 def shortened(points: np.ndarray) -> np.ndarray:
@@ -102,7 +102,11 @@ class _Nodes:
         self.centres = own[starts]
         distance = _apart(np.einsum("ij,ij->i", points[members], points[own]))
         self.radii = np.maximum.reduceat(distance, starts) if len(own) else distance
-        self.members = np.split(members, starts[1:])
+        self.members, self.sizes = members, np.diff(np.r_[starts, len(members)])
+
+    def members_of(self, nodes: np.ndarray) -> np.ndarray:
+        """The members of the nodes that a mask holds for."""
+        return self.members[np.repeat(nodes, self.sizes)]
 
 
 def linked_pairs(a: np.ndarray, tree_a: np.ndarray, b: np.ndarray, tree_b: np.ndarray) \
@@ -125,8 +129,10 @@ def linked_pairs(a: np.ndarray, tree_a: np.ndarray, b: np.ndarray, tree_b: np.nd
         for at in range(0, len(left.centres), 1024):
             distance = _apart(short_a[left.centres[at:at + 1024]] @ short_b[right.centres].T)
             open_ = distance <= reach + left.radii[at:at + 1024, None] + right.radii[None, :]
-            for i, j in np.argwhere(open_).tolist():
-                yield from walk(left.members[at + i], right.members[j], level + 1)
+            # One step for each node of a, with all nodes of b that are near enough.
+            for i in np.flatnonzero(open_.any(axis=1)).tolist():
+                own = np.arange(len(left.centres)) == at + i
+                yield from walk(left.members_of(own), right.members_of(open_[i]), level + 1)
 
     if len(a) and len(b):
         yield from walk(np.arange(len(a)), np.arange(len(b)), 0)

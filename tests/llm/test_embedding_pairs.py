@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tallyhouse.llm import embedding_pairs
 from tests.llm.test_jaccard_join import _groups
@@ -42,7 +43,9 @@ def test_links_equal_all_cosines(spark, monkeypatch):
     assert embedding_pairs.near_vectors(frame.limit(0)).count() == 0
 
 
-def test_short_vectors_never_lose_a_link():
+@pytest.mark.parametrize("few", [1 << 22, 1])
+def test_short_vectors_never_lose_a_link(monkeypatch, few):
+    monkeypatch.setattr(embedding_pairs, "FEW", few)
     rng = np.random.default_rng(9)
     points = rng.normal(size=(300, 64))
     # Pairs with cosines just above and just below the limit.
