@@ -51,12 +51,23 @@ def new_version(root: str) -> str:
 def publish(spark: SparkSession, version: str) -> None:
     """Make a completely written version the latest one.  Earlier versions stay readable."""
     root, _, name = version.rpartition("/")
-    spark.createDataFrame([(name,)], "version string").coalesce(1).write.mode("append").parquet(f"{root}/published")
+    # A folder for each version, so that it can be discarded with the version.
+    spark.createDataFrame([(name,)], "version string").coalesce(1).write.parquet(f"{root}/published/{name}")
+
+
+def discard(spark: SparkSession, version: str) -> None:
+    """Delete a published version.  Only for a job that made it itself in the same run."""
+    root, _, name = version.rpartition("/")
+    # The mark goes first, so nobody finds a version that is half gone.
+    for folder in (f"{root}/published/{name}", version):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def latest(spark: SparkSession, root: str) -> str:
     """The path of the latest published version under ``root``; an unfinished one doesn't count."""
-    versions = spark.read.schema("version string").parquet(f"{root.rstrip('/')}/published")
+    versions = (spark.read.schema("version string").option("recursiveFileLookup", "true")
+                .parquet(f"{root.rstrip('/')}/published"))
     return f"{root.rstrip('/')}/{versions.agg(F.max('version')).first()[0]}"
 
 

@@ -25,7 +25,7 @@ from tallyhouse.functions.times import year_month
 from tallyhouse.model import RAW_SCHEMAS
 from tallyhouse.sources.readers import table_path, typed
 from tallyhouse.session import DEFAULTS
-from tallyhouse.sources.store import latest, new_version, publish, source_tag, work_root
+from tallyhouse.sources.store import discard, latest, new_version, publish, source_tag, work_root
 
 #: Keeps the state off the JVM heap, whatever session a job is given.
 STATE_STORE = {key: value for key, value in DEFAULTS.items() if "stateStore" in key}
@@ -106,10 +106,22 @@ def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _publish_batch(batch: DataFrame, root: str) -> None:
-    version = new_version(root)
-    batch.coalesce(1).write.parquet(version)
-    publish(batch.sparkSession, version)
+#: Results of the latest batches that a running stream keeps for readers that have them open.
+KEPT_RESULTS = 10
+
+
+def _publish_batches(root: str):
+    """foreachBatch step: publish each result as a version and discard this run's old ones."""
+    made: list[str] = []
+
+    def publish_batch(batch: DataFrame, _: int) -> None:
+        made.append(new_version(root))
+        batch.coalesce(1).write.parquet(made[-1])
+        publish(batch.sparkSession, made[-1])
+        if len(made) > KEPT_RESULTS:
+            discard(batch.sparkSession, made.pop(0))
+
+    return publish_batch
 
 
 def stream_order_status_counts(spark: SparkSession, source, root: str | None = None, *,
@@ -128,7 +140,7 @@ def stream_order_status_counts(spark: SparkSession, source, root: str | None = N
               .dropDuplicates(["order_status", "order_id"])
               .groupBy("order_status").agg(F.count(F.lit(1)).alias("total_orders")))
     writer = (counts.writeStream.outputMode("complete")
-              .foreachBatch(lambda batch, _: _publish_batch(batch, out))
+              .foreachBatch(_publish_batches(out))
               .option("checkpointLocation", f"{root}/checkpoint"))
     running = _run(spark, _trigger(writer, continuous, interval), continuous)
     return running if continuous else spark.read.parquet(latest(spark, out))

@@ -86,3 +86,14 @@ def test_monthly_stream_matches_batch_on_tables(spark, scratch, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     got = _rows(streams.stream_monthly_revenue(spark, folder, f"{scratch}/m"))
     assert compare.diff(got, _rows(trends.monthly_revenue(spark, folder))) is None
+
+
+def test_status_stream_keeps_few_results(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "KEPT_RESULTS", 2)
+    source, root = f"{scratch}/in", f"{scratch}/state"
+    for part, row in enumerate(orders_rows()):
+        _write(source, "shop_orders", part, [row])
+    got = _rows(streams.stream_order_status_counts(spark, source, root, max_files_per_trigger=1))
+    assert sorted(got) == [("canceled", 1), ("delivered", 4)]
+    # Six batches ran; two results, their marks and nothing else are left.
+    assert len(os.listdir(f"{root}/result")) == 3 and len(os.listdir(f"{root}/result/published")) == 2
