@@ -19,6 +19,11 @@ copies on both sides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +35,38 @@ DELIVERED = "delivered"
 UNKNOWN_CATEGORY = "unknown"
 
 
+@contextmanager
+def joined_once(t: Tables) -> Iterator[Tables]:
+    """The same tables for several reports in a row, which share one join of orders and one of lines.
+
+    Only for the clean store, where every order has its account and every line its
+    order and product.  The joined rows lie on the executors' disks, dealt by
+    order, so that reports neither join nor shuffle them to count orders.
+    """
+    spark = t.spark
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    orders = buyer_orders(t, "order_purchase_timestamp", "order_delivered_customer_date",
+                          shopper_columns=("customer_state",)).repartition(parts, "order_id")
+    items = t.order_lines.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value") \
+        .join(category_names_of_products(t).select("product_id", "category"), "product_id")
+    joined = {"orders": orders.persist(StorageLevel.DISK_ONLY)}
+    try:
+        joined["orders"].count()  # made before it is used, so that Spark knows how it is dealt
+        joined["lines"] = items.join(joined["orders"], "order_id").repartition(parts, "order_id") \
+            .persist(StorageLevel.DISK_ONLY)
+        joined["lines"].count()
+        yield replace(t, joined=joined)
+    finally:
+        for rows in joined.values():
+            rows.unpersist()
+
+
+def _joined(t: Tables, name: str, *columns: str) -> DataFrame | None:
+    """The columns of a relation joined before, if it has them all."""
+    rows = t.joined.get(name)
+    return rows.select(*dict.fromkeys(columns)) if rows is not None and set(columns) <= set(rows.columns) else None
+
+
 def distinct_orders(t: Tables, *columns: str) -> DataFrame:
     cols = ["order_id", *[c for c in columns if c != "order_id"]]
     return t.dedup(t.shop_orders.select(cols))
@@ -59,10 +96,11 @@ def lines(t: Tables, *order_columns: str, line_columns=VALUE_COLUMNS) -> DataFra
     (order_id, order_item_id) are copies, so the distinct over the key and the
     requested columns equals the distinct over whole rows.
     """
-    orders = delivered_orders(t, *order_columns)
     keep = ["order_id", "order_item_id", *[c for c in line_columns
                                            if c not in ("order_id", "order_item_id")]]
-    joined = t.dedup(t.order_lines.select(keep)).join(orders, "order_id")
+    joined = _joined(t, "lines", *keep, *order_columns)
+    if joined is None:
+        joined = t.dedup(t.order_lines.select(keep)).join(delivered_orders(t, *order_columns), "order_id")
     if "price" in keep and "freight_value" in keep:
         joined = joined.withColumn("value", line_value())
     return joined
@@ -78,6 +116,8 @@ def category_names_of_products(t: Tables) -> DataFrame:
 def category_lines(t: Tables, *order_columns: str, line_columns=VALUE_COLUMNS) -> DataFrame:
     """Lines whose product is known, with ``category`` (English name or 'unknown')."""
     line_columns = ("product_id", *[c for c in line_columns if c != "product_id"])
+    if _joined(t, "lines", *line_columns, *order_columns) is not None:
+        return lines(t, "category", *order_columns, line_columns=line_columns)
     # Names are attached to the products, which are far fewer than the lines.
     return lines(t, *order_columns, line_columns=line_columns).join(category_names_of_products(t), "product_id")
 
@@ -85,6 +125,8 @@ def category_lines(t: Tables, *order_columns: str, line_columns=VALUE_COLUMNS) -
 def state_lines(t: Tables, *order_columns: str, shopper_columns=("customer_state",),
                 line_columns=VALUE_COLUMNS) -> DataFrame:
     """Lines whose order's account is known, with the account's columns (state by default)."""
+    if _joined(t, "lines", *line_columns, *order_columns, *shopper_columns) is not None:
+        return lines(t, "customer_id", *order_columns, *shopper_columns, line_columns=line_columns)
     accounts = distinct_shoppers(t, *shopper_columns)
     base = lines(t, "customer_id", *order_columns, line_columns=line_columns)
     return base.join(accounts, "customer_id")
@@ -92,6 +134,9 @@ def state_lines(t: Tables, *order_columns: str, shopper_columns=("customer_state
 
 def buyer_orders(t: Tables, *order_columns: str, shopper_columns=()) -> DataFrame:
     """Delivered orders of known accounts with the buyer (``customer_unique_id``)."""
+    joined = _joined(t, "orders", "customer_id", "order_id", *order_columns, "customer_unique_id", *shopper_columns)
+    if joined is not None:
+        return joined
     accounts = distinct_shoppers(t, "customer_unique_id", *shopper_columns)
     return delivered_orders(t, "customer_id", *order_columns).join(accounts, "customer_id")
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.model import KEYS, LINKS, REQUIRED, SCHEMAS, TABLE_NAMES
+from tallyhouse.operators.relations import joined_once
 from tallyhouse.plans import categories, customers, geography, payments, sellers, totals, trends
 from tallyhouse.sources.readers import Tables, tables, typed
 from tallyhouse.sources.store import latest, new_version, publish, source_tag, work_root, write_table
@@ -53,28 +54,43 @@ def _any(conditions) -> F.Column:
     return reduce(lambda a, b: a | b, conditions) if conditions else F.lit(False)
 
 
-def screen(name: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def missing_parents(name: str, rows: DataFrame, parents: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """For each link of a table, the parent keys that its rows name and the stored parent lacks.
+
+    Only keys are shuffled for this.  The few that are missing are stored in
+    ``folder``, so Spark knows their size and need not shuffle the rows to mark orphans.
+    """
+    missing = {}
+    for link in CHILD_LINKS.get(name, ()):
+        _, ccol, parent, pcol = LINKS[link]
+        (rows.select(F.col(ccol).alias("key")).where("key IS NOT NULL").distinct()
+         .join(parents[parent].select(F.col(pcol).alias("key")), "key", "left_anti").write.parquet(f"{folder}/{link}"))
+        missing[link] = rows.sparkSession.read.schema(T.StructType().add("key", SCHEMAS[name][ccol].dataType)) \
+            .parquet(f"{folder}/{link}")
+    return missing
+
+
+def screen(name: str, rows: DataFrame, missing: dict[str, DataFrame]) -> DataFrame:
     """Distinct typed rows of one table with a ``reason`` column (NULL when the row is kept).
 
     Reasons, first match wins: ``null_required`` when a required column is
     NULL, ``duplicate_key`` when the key also appears on another distinct row,
     then ``orphan:<link>`` when a parent key is not among the stored parent's.
+    ``missing`` holds the missing parent keys of each link.
     """
     columns = SCHEMAS[name].fieldNames()
-    d = rows.distinct()
-    reason = F.when(_any(F.col(c).isNull() for c in REQUIRED.get(name, ())), F.lit("null_required"))
     key = KEYS.get(name)
+    # Copies share their key, so rows dealt by key are shuffled once for both steps.
+    d = (rows.repartition(*key) if key else rows).distinct()
+    reason = F.when(_any(F.col(c).isNull() for c in REQUIRED.get(name, ())), F.lit("null_required"))
     if key:
         # Copies are gone by now, so a key has one row unless it clashes.
         d = d.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key)))
         reason = reason.when((F.col("_n") > 1) & ~_any(F.col(k).isNull() for k in key), F.lit("duplicate_key"))
-    for link in CHILD_LINKS.get(name, ()):
-        _, ccol, parent, pcol = LINKS[link]
-        flag = f"_has_{link}"
-        # Stored parents have unique keys; without a further distinct Spark can split a hot key's join.
-        present = parents[parent].select(F.col(pcol).alias(f"_p_{link}"), F.lit(True).alias(flag))
-        d = d.join(present, F.col(ccol) == F.col(f"_p_{link}"), "left")
-        reason = reason.when(F.col(flag).isNull(), F.lit(f"orphan:{link}"))
+    for link, keys in missing.items():
+        child = F.col(LINKS[link][1])
+        d = d.join(keys.withColumnRenamed("key", f"_no_{link}"), child == F.col(f"_no_{link}"), "left")
+        reason = reason.when(child.isNull() | F.col(f"_no_{link}").isNotNull(), F.lit(f"orphan:{link}"))
     return d.select(*columns, reason.alias("reason"))
 
 
@@ -101,8 +117,10 @@ def ingest_marketplace(spark: SparkSession, source, root: str | None = None) ->
     raw = {name: t.raw(name) for name in TABLE_NAMES}  # validates every schema first
     stored: dict[str, DataFrame] = {}
     for name in SCREEN_ORDER:
+        rows = typed(name, raw[name])
+        missing = missing_parents(name, rows, stored, f"{version}/missing")
         # One pass writes both parts, so nothing is computed twice or kept in memory.
-        (screen(name, typed(name, raw[name]), stored).withColumn("kept", F.col("reason").isNull())
+        (screen(name, rows, missing).withColumn("kept", F.col("reason").isNull())
          .write.partitionBy("kept").parquet(f"{version}/{name}.parquet"))
         stored[name] = _kept(spark, version, name)
     publish(spark, version)
@@ -197,11 +215,12 @@ def run_all_reports(spark: SparkSession, source, root: str | None = None,
     root = root or work_root(spark, "store", source_tag(source))
     if ingest:
         ingest_marketplace(spark, source, root)
-    clean, version, counts = clean_tables(spark, root), new_version(f"{root}/reports"), []
-    for name, report in BUSINESS_REPORTS.items():
-        path = write_table(report(spark, clean), version, name)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("report_name"), "rows"))
+    version, counts = new_version(f"{root}/reports"), []
+    with joined_once(clean_tables(spark, root)) as clean:
+        for name, report in BUSINESS_REPORTS.items():
+            path = write_table(report(spark, clean), version, name)
+            counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+                          .select(F.lit(name).alias("report_name"), "rows"))
     publish(spark, version)
     return reduce(DataFrame.unionByName, counts)
 

@@ -10,7 +10,7 @@ and a missing table, a missing column or a column of another type raises
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -194,6 +194,7 @@ class Tables:
     (``Tables.of``).  ``raw(name)`` gives a table as received, with text times
     still text.  ``unique_keys`` marks tables already stored with unique keys
     and no repeated rows (the clean store), so the reports skip deduplication.
+    ``joined`` holds relations already joined for several reports, by name.
     """
 
     spark: SparkSession
@@ -201,6 +202,7 @@ class Tables:
     fmt: str = "parquet"
     frames: dict | None = None
     unique_keys: bool = False
+    joined: dict[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self):
         self._typed: dict[str, DataFrame] = {}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import global_row_number
+from tallyhouse.operators.relations import joined_once
 from tallyhouse.plans import jobs, sellers
 from tallyhouse.plans.catalog import REPORTS
 from tests import compare
@@ -82,6 +83,21 @@ def test_reports_on_clean_store_match_raw(spark, scratch):
         assert compare.diff(saved, compare.rows_of_spark(report(spark, t))) is None, name
 
 
+def test_rows_are_shuffled_once_to_screen_them(spark):
+    t = tables_of(spark)
+    plan = jobs.screen("order_lines", t.order_lines, {})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_reports_in_a_row_share_their_joins(spark, scratch):
+    root = f"{scratch}/store"
+    jobs.ingest_marketplace(spark, tables_of(spark), root)
+    with joined_once(jobs.clean_tables(spark, root)) as clean:
+        for name in ("monthly_revenue", "top_categories", "top_states", "top_sellers", "repeat_buyer_rate"):
+            plan = jobs.BUSINESS_REPORTS[name](spark, clean)._jdf.queryExecution().optimizedPlan().toString()
+            assert "InMemoryRelation" in plan and "Join" not in plan.split("InMemoryRelation")[0], name
+
+
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_plans_stay_in_the_jvm(spark, data_dir, name):
     """No report runs Python per row or pairs every row with every other."""
