@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import EARLY_FILTER, map_rows, pa_schema, read_table, stored, words_of
+from tallyhouse.llm.common import EARLY_FILTER, SMALL_BATCHES, map_rows, pa_schema, read_table, stored, words_of
 from tallyhouse.llm.components import connected_groups
 
 #: Words in a shingle, and the least similarity of a link.
@@ -222,7 +222,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     included.  Texts without words link with nothing.  Repeated rows count as
     documents of their own.  Columns other than doc_id and text are ignored.
     """
-    signed = stored(_signatures(docs), "signatures")
+    signed = stored(_signatures(docs), "signatures", SMALL_BATCHES)
     linking = signed.where(F.col("firsts").isNotNull())
     classes = stored(linking.groupBy("shingle_set").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
                      .where("set_id IS NOT NULL"), "shingle-sets")
@@ -240,7 +240,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     full = stored(map_rows(texts.select("set_id", "group", "copies", "text"), hashed,
                            "set_id bigint, group bigint, copies bigint, shingles binary"),
-                  "candidate-sets", EARLY_FILTER)
+                  "candidate-sets", EARLY_FILTER | SMALL_BATCHES)
     compared = stored(_links_in_groups(full), "links")
     final = connected_groups(compared.select("set_id", "least"))
     result = (classes.join(compared.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")

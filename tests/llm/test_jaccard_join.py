@@ -4,8 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from tallyhouse.llm import jaccard_join
+from tallyhouse.llm.common import SMALL_BATCHES, stored
 from tallyhouse.llm.components import connected_groups
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -74,6 +76,15 @@ def test_pairs_at_the_threshold_are_similar():
         assert jaccard_join._similar(sets[:1], sets[1:]).tolist() == [[True, False]]
 
 
+def test_few_rows_are_sent_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    sent = stored(spark.range(0, 2500, 1, 1).mapInArrow(sizes, "n bigint"), "sizes", SMALL_BATCHES)
+    assert sorted(r.n for r in sent.collect()) == [500, 1000, 1000]
+
+
 def test_no_documents(spark):
     assert jaccard_join.near_copies(documents(spark, [])).count() == 0
     assert jaccard_join.near_copies(documents(spark, [None, ""])).count() == 2
